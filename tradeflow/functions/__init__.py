@@ -10,6 +10,7 @@ from tradeflow.functions.parsing import (
     is_uuid,
     strict_decimal,
     strict_timestamp,
+    timestamp_literal,
     utc_date,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "stable_uuid",
     "strict_decimal",
     "strict_timestamp",
+    "timestamp_literal",
     "utc_date",
 ]

@@ -89,3 +89,14 @@ def canonical_trade_type(c: Column | str) -> Column:
 def utc_date(c: Column | str) -> Column:
     """Calendar date of a timestamp; the jobs pin the session time zone to UTC."""
     return F.to_date(_col(c))
+
+
+def timestamp_literal(value) -> Column:
+    """A UTC timestamp literal from a ``datetime`` (naive means UTC) or ISO text."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.to_timestamp(F.lit(str(value)))
