@@ -26,14 +26,18 @@ def initial_versions(trades: DataFrame) -> DataFrame:
     ).select(*VERSION_COLUMNS)
 
 
-def apply_amendments(versions: DataFrame, amendments: DataFrame) -> DataFrame:
+def apply_amendments(versions: DataFrame, amendments: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Apply updates and deletes as new versions; already-applied amendments change nothing.
 
     Amendments apply per trade in order of ``recorded_at`` (ties: amendment id),
     only while the trade is open at that time and after the current version
     started. An update closes the current version and adds one with the new
     volume, price and side; a delete only closes it. Unknown trades are ignored.
+    ``carry`` names extra (storage) columns kept on every version; a new version
+    copies them from the version it replaces.
     """
+    carry = [c for c in (carry or []) if c in versions.columns]
+    out_cols = VERSION_COLUMNS + carry
     am = normalized_amendments(amendments).filter(F.col("action").isin("update", "delete")).select(
         "transaction_id",
         F.col("amendment_id").alias("_aid"),
@@ -77,11 +81,12 @@ def apply_amendments(versions: DataFrame, amendments: DataFrame) -> DataFrame:
         "valid_to",
         F.col("_r").alias("transaction_from"),
         F.col("_next").alias("transaction_to"),
+        *carry,
     )
     closes = applied.groupBy("transaction_id").agg(F.min("_r").alias("_close"), F.max("version").alias("_v"))
     closed = versions.join(
         closes.withColumnRenamed("_v", "version"), ["transaction_id", "version"], "left"
-    ).withColumn("transaction_to", F.coalesce("_close", "transaction_to")).select(*VERSION_COLUMNS)
+    ).withColumn("transaction_to", F.coalesce("_close", "transaction_to")).select(*out_cols)
     return closed.unionByName(new_versions)
 
 

@@ -34,6 +34,7 @@ PARTITIONS: dict[str, list[str]] = {
 }
 
 DEFAULT_BATCH = -1
+STORAGE_COLUMNS = {"trade_date", "ingest_batch"}
 
 
 class Warehouse:
@@ -81,14 +82,20 @@ class Warehouse:
         )
 
     # ---- reads ----------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
-        """The table's declared columns; an empty frame when nothing was written yet."""
+    def read(self, table: str, keep_storage: bool = False) -> DataFrame:
+        """The stored table, declared columns first; empty when nothing was written yet.
+
+        Values keep the types they were computed in (ratios stay double).
+        Storage-only columns are dropped unless ``keep_storage`` is set.
+        """
         schema = WAREHOUSE_TABLES[table]
         try:
             df = self.spark.read.parquet(self.path(table))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        declared = [f.name for f in schema.fields if f.name in df.columns]
+        extra = [c for c in df.columns if c not in declared and (keep_storage or c not in STORAGE_COLUMNS)]
+        return df.select(*declared, *extra)
 
     def read_raw(self, table: str) -> DataFrame | None:
         try:
@@ -152,7 +159,7 @@ class Warehouse:
         never reads the files it replaces.
         """
         part = PARTITIONS[table][0]
-        history = self.read(table)
+        history = self.read(table).select(*snapshot.columns)
         merged = restate(history, snapshot, key, value_cols, recorded_at)
         changed = merged.subtract(history)
         touched = changed.select(part).distinct()
