@@ -38,7 +38,11 @@ STORAGE_COLUMNS = {"trade_date", "ingest_batch"}
 
 
 class Warehouse:
-    """A folder of warehouse tables, optionally registered as a catalog database."""
+    """A folder of warehouse tables, optionally registered as a catalog database.
+
+    The catalog declares each table with exactly its warehouse columns, in
+    order; the files beneath are partitioned as listed in ``PARTITIONS``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -62,21 +66,17 @@ class Warehouse:
             name = f"`{self.database}`.`{table}`"
             if replace:
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            if self.spark.catalog.tableExists(table, self.database):
+            if self.spark.catalog.tableExists(f"{self.database}.{table}"):
                 continue
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            parts = [c for c in PARTITIONS[table] if c in schema.fieldNames()]
-            part_sql = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({cols}) USING parquet{part_sql} LOCATION '{self.path(table)}'"
-            )
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{self.path(table)}'")
 
     def describe(self) -> DataFrame:
         """One row per column of each registered table, in declared order."""
         rows = []
         for table in WAREHOUSE_TABLES:
-            for pos, field in enumerate(self.spark.table(f"`{self.database}`.`{table}`").schema.fields, start=1):
-                rows.append((table, pos, field.name, field.dataType.simpleString()))
+            for pos, col in enumerate(self.spark.catalog.listColumns(f"{self.database}.{table}"), start=1):
+                rows.append((table, pos, col.name, col.dataType))
         return self.spark.createDataFrame(
             rows, "table_name string, column_position int, column_name string, data_type string"
         )
@@ -135,20 +135,15 @@ class Warehouse:
         """Rewrite the given dates of a date-partitioned table from ``fresh``.
 
         Dates with rows in ``fresh`` are replaced by dynamic partition overwrite.
-        Dates whose recomputed result is empty lose their old rows: those
-        partitions are overwritten, through the catalog, with an empty result.
+        A date whose recomputed result is empty loses its old rows: its
+        partition is overwritten with an empty result.
         """
         self.overwrite_partitions(table, fresh)
         present = fresh.select(date_col).distinct()
         emptied = [r[0] for r in dates.join(present, date_col, "left_anti").collect()]
-        if emptied and self.database:
-            name = f"`{self.database}`.`{table}`"
-            cols = [f.name for f in WAREHOUSE_TABLES[table].fields if f.name != date_col]
-            for d in emptied:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION ({date_col} = DATE'{d}') "
-                    f"SELECT {', '.join(cols)} FROM {name} WHERE false"
-                )
+        empty = fresh.drop(date_col).limit(0)
+        for d in emptied:
+            empty.write.mode("overwrite").parquet(os.path.join(self.path(table), f"{date_col}={d}"))
 
     def restate(self, table: str, snapshot: DataFrame, key: str, value_cols: list[str], recorded_at) -> None:
         """Merge a recomputed snapshot into a bitemporal table, rewriting only touched partitions.
