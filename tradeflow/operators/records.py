@@ -163,7 +163,10 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     fields and ``reason`` (NULL for a message that can become a trade; the
     ``duplicate`` reason needs the per-id comparison of ``classify_messages``).
     """
-    decoded = decode_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"), key_col=None)
+    if "value" in messages.columns:
+        decoded = decode_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"), key_col=None)
+    else:  # already decoded, e.g. read back from the raw-message archive
+        decoded = messages.select(*MESSAGE_KEY, "timestamp", "value_text")
     raw = parse_fields(decoded, keep=[*MESSAGE_KEY, "timestamp", "value_text"])
     return normalize_trade_fields(raw).withColumn("reason", reject_reason())
 

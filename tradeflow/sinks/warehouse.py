@@ -115,15 +115,17 @@ class Warehouse:
     def overwrite(self, table: str, df: DataFrame, batch: int | None = None) -> None:
         """Replace the whole table."""
         df = self._with_storage_columns(table, df, batch)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         parts = PARTITIONS[table]
+        if parts:
+            df = df.hint("rebalance", *parts)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame, batch: int | None = None) -> None:
         """Replace only the partitions present in ``df``; other partitions stay."""
-        df = self._with_storage_columns(table, df, batch)
+        df = self._with_storage_columns(table, df, batch).hint("rebalance", *PARTITIONS[table])
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
