@@ -269,3 +269,14 @@ def feed_versions(messages: DataFrame) -> DataFrame:
         F.row_number().over(w).cast("int").alias("version"),
         *[c for c in TRADE_FIELDS if c != "transaction_id"],
     )
+
+
+def parse_json(df: DataFrame, text_col: str = "value_text") -> DataFrame:
+    """Trade records delivered as JSON objects keyed by the 13 column names.
+
+    Values are read as text (a missing key gives NULL) and cleaned and typed
+    exactly like CSV fields, so both encodings give the same record.
+    """
+    obj = F.from_json(F.col(text_col), RAW_TRADE_SCHEMA.simpleString())
+    raw = df.select(obj.alias("_r")).select(*[F.col(f"_r.{f}").alias(f) for f in TRADE_FIELDS])
+    return normalize_trade_fields(raw).select(*TRADE_FIELDS)
