@@ -1,0 +1,89 @@
+"""Each job against the same result stated in DuckDB SQL, on small and odd data."""
+
+import pytest
+from compare import assert_same, duck
+from conftest import data_dir
+
+from tradeflow.plans import (
+    analytics,
+    analytics_sql,
+    checks,
+    checks_sql,
+    detection,
+    detection_sql,
+    feed,
+    feed_sql,
+    history,
+    reports,
+    reports_sql,
+    streams,
+    warehouse,
+)
+
+CASES = [
+    (feed.clean_trades, feed_sql.CLEAN_TRADES_SQL),
+    (feed.decode_messages, feed_sql.DECODE_MESSAGES_SQL),
+    (feed.parse_trade_fields, feed_sql.PARSE_TRADE_FIELDS_SQL),
+    (feed.trade_time_with_default, feed_sql.TRADE_TIME_WITH_DEFAULT_SQL),
+    (feed.conform_trade_types, feed_sql.CONFORM_TRADE_TYPES_SQL),
+    (feed.drop_blank_trade_ids, feed_sql.DROP_BLANK_TRADE_IDS_SQL),
+    (feed.deduplicate_trades, feed_sql.DEDUPLICATE_TRADES_SQL),
+    (feed.quarantine_rejected_messages, feed_sql.QUARANTINE_REJECTED_MESSAGES_SQL),
+    (feed.ingest_reconciliation, feed_sql.INGEST_RECONCILIATION_SQL),
+    (feed.feed_trade_versions, feed_sql.FEED_TRADE_VERSIONS_SQL),
+    (feed.late_trade_report, feed_sql.LATE_TRADE_REPORT_SQL),
+    (reports.daily_transaction_summary, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),
+    (reports.daily_price_bars, reports_sql.DAILY_PRICE_BARS_SQL),
+    (reports.daily_volume_metrics, reports_sql.DAILY_VOLUME_METRICS_SQL),
+    (reports.enrich_trades, reports_sql.ENRICH_TRADES_SQL),
+    (reports.find_orphan_trades, reports_sql.FIND_ORPHAN_TRADES_SQL),
+    (reports.orphan_amendments, reports_sql.ORPHAN_AMENDMENTS_SQL),
+    (reports.summary_by_sector_and_country, reports_sql.SUMMARY_BY_SECTOR_AND_COUNTRY_SQL),
+    (reports.deterministic_region_keys, reports_sql.DETERMINISTIC_REGION_KEYS_SQL),
+    (analytics.daily_returns, analytics_sql.DAILY_RETURNS_SQL),
+    (analytics.weekly_returns, analytics_sql.WEEKLY_RETURNS_SQL),
+    (analytics.rolling_roi_7, analytics_sql.ROLLING_ROI_7_SQL),
+    (analytics.rolling_volatility_7, analytics_sql.ROLLING_VOLATILITY_7_SQL),
+    (analytics.period_roi_monthly, analytics_sql.PERIOD_ROI_MONTHLY_SQL),
+    (analytics.period_roi_weekly, analytics_sql.PERIOD_ROI_WEEKLY_SQL),
+    (analytics.realized_roi_monthly, analytics_sql.REALIZED_ROI_MONTHLY_SQL),
+    (analytics.period_volatility_monthly, analytics_sql.PERIOD_VOLATILITY_MONTHLY_SQL),
+    (analytics.period_volatility_weekly, analytics_sql.PERIOD_VOLATILITY_WEEKLY_SQL),
+    (analytics.sharpe_ratio_monthly, analytics_sql.SHARPE_RATIO_MONTHLY_SQL),
+    (analytics.performance_metrics_weekly, analytics_sql.PERFORMANCE_METRICS_WEEKLY_SQL),
+    (analytics.sector_monthly_performance, analytics_sql.SECTOR_MONTHLY_PERFORMANCE_SQL),
+    (history.performance_metrics, analytics_sql.PERFORMANCE_METRICS_SQL),
+    (detection.zscore_volume_anomalies, detection_sql.ZSCORE_VOLUME_ANOMALIES_SQL),
+    (detection.moving_average_volume_anomalies, detection_sql.MOVING_AVERAGE_VOLUME_ANOMALIES_SQL),
+    (detection.price_spike_anomalies, detection_sql.PRICE_SPIKE_ANOMALIES_SQL),
+    (detection.regional_anomaly_counts, detection_sql.REGIONAL_ANOMALY_COUNTS_SQL),
+    (checks.expect_trade_field_types, checks_sql.EXPECT_TRADE_FIELD_TYPES_SQL),
+    (checks.expect_unique_transaction_ids, checks_sql.EXPECT_UNIQUE_TRANSACTION_IDS_SQL),
+    (checks.expect_trade_type_values, checks_sql.EXPECT_TRADE_TYPE_VALUES_SQL),
+    (checks.expect_foreign_keys, checks_sql.EXPECT_FOREIGN_KEYS_SQL),
+    (checks.consumer_lag_alerts, checks_sql.CONSUMER_LAG_ALERTS_SQL),
+    (warehouse.end_of_day_refresh, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),
+    (streams.load_trades_to_warehouse, feed_sql.CLEAN_TRADES_SQL),
+    (streams.streaming_transaction_summary, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),
+    (streams.backfill_from_archive, feed_sql.CLEAN_TRADES_SQL),
+    (streams.consumer_lag_alerts_streaming, checks_sql.CONSUMER_LAG_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_anomalies_table_matches_reference_sql(spark):
+    folder = data_dir("odd")
+    got = history.anomalies_table(spark, folder)
+    assert "description" in got.columns
+    assert_same(got, duck(folder), detection_sql.ANOMALIES_TABLE_SQL, check_columns=False)
+
+
+def test_partitioned_trade_files_round_trip(spark):
+    folder = data_dir("sf0.001")
+    assert_same(streams.ingest_trades_to_partitioned_files(spark, folder), duck(folder), feed_sql.CLEAN_TRADES_SQL)

@@ -51,13 +51,18 @@ def apply_amendments(versions: DataFrame, amendments: DataFrame, carry: list[str
     latest = versions.withColumn("_last", F.max("version").over(by_id)).filter(
         F.col("version") == F.col("_last")
     ).drop("_last")
-    cand = latest.join(am, "transaction_id", "inner").filter(
-        (F.col("_r") > F.col("transaction_from"))
-        & (F.col("transaction_to").isNull() | (F.col("transaction_to") > F.col("_r")))
-    )
+    cand = latest.join(am, "transaction_id", "inner")
     # one amendment per recording time: the next one at the same time finds the trade already changed
     first_at_time = Window.partitionBy("transaction_id", "_r").orderBy("_aid")
     cand = cand.withColumn("_k", F.row_number().over(first_at_time)).filter("_k = 1").drop("_k")
+    # the first amendment must find the current version open and already started; every later
+    # one then meets a version it just opened, so only the order and the first delete matter
+    can_start = (F.col("_r") > F.col("transaction_from")) & (
+        F.col("transaction_to").isNull() | (F.col("transaction_to") > F.col("_r"))
+    )
+    cand = cand.withColumn("_start", F.min(F.when(can_start, F.col("_r"))).over(by_id)).filter(
+        F.col("_start").isNotNull() & (F.col("_r") >= F.col("_start"))
+    )
     # everything after the first delete finds the trade closed
     cand = cand.withColumn(
         "_first_delete", F.min(F.when(F.col("_action") == "delete", F.col("_r"))).over(by_id)
