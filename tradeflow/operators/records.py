@@ -138,19 +138,28 @@ def drop_blank_ids(df: DataFrame, column: str = "transaction_id") -> DataFrame:
     return df.filter(F.col(column).isNotNull() & (F.trim(F.col(column)) != ""))
 
 
-def earliest_per_key(df: DataFrame, keys: list[str], order: list[str], keep: list[str], count_as: str | None = None) -> DataFrame:
+def earliest_per_key(df: DataFrame, keys: list[str], order: list[str], keep: list[str], count_as: str | None = None,
+                     where: Column | None = None) -> DataFrame:
     """One row per key: the row smallest by ``order``, with the ``keep`` columns.
 
     Implemented as ``min(struct(order..., keep...))`` so Spark aggregates
     partially on the map side; a key with very many copies never has to be
-    gathered into one task before it is reduced.
+    gathered into one task before it is reduced. Rows failing ``where`` do not
+    take part; the condition sits inside the aggregate rather than in a filter
+    in front of it, so the optimizer cannot push it below the projections that
+    compute it and evaluate them twice.
     """
     payload = [c for c in keep if c not in order and c not in keys]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
+    if where is not None:
+        packed = F.when(where, packed)
     aggs = [F.min(packed).alias("_first")]
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
+        counted = F.lit(1) if where is None else F.when(where, F.lit(1))
+        aggs.append(F.count(counted).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
+    if where is not None:
+        out = out.filter(F.col("_first").isNotNull())
     first_cols = [F.col(f"_first.{c}").alias(c) for c in order + payload]
     extra = [count_as] if count_as else []
     return out.select(*keys, *first_cols, *extra)
@@ -173,9 +182,8 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 
 def trades_from_parsed(parsed: DataFrame, with_message: bool = False) -> DataFrame:
     """Deduplicate valid parsed messages: per trade id the earliest delivered one."""
-    valid = parsed.filter(F.col("reason").isNull())
     meta = ["timestamp", "partition", "offset", "topic"]
-    first = earliest_per_key(valid, ["transaction_id"], DELIVERY_ORDER, TRADE_FIELDS)
+    first = earliest_per_key(parsed, ["transaction_id"], DELIVERY_ORDER, TRADE_FIELDS, where=F.col("reason").isNull())
     if with_message:
         return first.select(*TRADE_FIELDS, *[F.col(c).alias(f"message_{c}") for c in meta])
     return first.select(*TRADE_FIELDS)
@@ -190,25 +198,29 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its ingest outcome: ``loaded`` or the first reject reason.
 
     A valid message is a ``duplicate`` when an earlier copy of its trade id was
-    kept. The kept copy per id comes from an aggregation; joining it back is an
-    equi-join on the id, which adaptive execution splits if one id is hot.
+    kept. The kept copy per id comes from a partially aggregated ``min``;
+    joining it back is an equi-join on the id, which adaptive execution splits
+    when one id has very many copies.
     """
     parsed = parsed_messages(messages)
-    valid = parsed.filter(F.col("reason").isNull())
-    kept = earliest_per_key(valid, ["transaction_id"], DELIVERY_ORDER, []).select(
+    valid = F.col("reason").isNull()
+    kept = earliest_per_key(parsed, ["transaction_id"], DELIVERY_ORDER, [], where=valid).select(
         "transaction_id", *[F.col(c).alias(f"kept_{c}") for c in DELIVERY_ORDER]
     )
-    checked = valid.join(kept, "transaction_id", "left").withColumn(
-        "reason",
-        F.when(
-            (F.col("partition") == F.col("kept_partition"))
-            & (F.col("offset") == F.col("kept_offset"))
-            & (F.col("topic") == F.col("kept_topic")),
-            F.lit(None).cast("string"),
-        ).otherwise(F.lit("duplicate")),
-    ).drop(*[f"kept_{c}" for c in DELIVERY_ORDER])
-    rejected = parsed.filter(F.col("reason").isNotNull())
-    return checked.unionByName(rejected).withColumn("outcome", F.coalesce(F.col("reason"), F.lit("loaded")))
+    is_kept = (
+        (F.col("partition") == F.col("kept_partition"))
+        & (F.col("offset") == F.col("kept_offset"))
+        & (F.col("topic") == F.col("kept_topic"))
+    )
+    outcome = F.when(~valid, F.col("reason")).when(F.coalesce(is_kept, F.lit(False)), F.lit("loaded")).otherwise(
+        F.lit("duplicate")
+    )
+    return (
+        parsed.join(kept, "transaction_id", "left")
+        .withColumn("outcome", outcome)
+        .withColumn("reason", F.when(F.col("outcome") != "loaded", F.col("outcome")))
+        .drop(*[f"kept_{c}" for c in DELIVERY_ORDER])
+    )
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -258,10 +270,9 @@ def feed_versions(messages: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    valid = parsed_messages(messages).filter(F.col("reason").isNull())
-    keyed = valid.withColumn("_from_null", F.col("transaction_from").isNull())
+    parsed = parsed_messages(messages)
     first = earliest_per_key(
-        keyed, ["transaction_id", "_from_null", "transaction_from"], DELIVERY_ORDER, TRADE_FIELDS
+        parsed, ["transaction_id", "transaction_from"], DELIVERY_ORDER, TRADE_FIELDS, where=F.col("reason").isNull()
     )
     w = Window.partitionBy("transaction_id").orderBy(F.col("transaction_from").asc_nulls_first())
     return first.select(

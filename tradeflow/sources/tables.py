@@ -32,8 +32,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan of fewer splits than task slots over all slots.
+
+    Parsing the feed is the CPU-heavy step; a feed stored in a few large row
+    groups would otherwise parse on a few cores. A large input already has
+    many splits and is left as it is, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_messages")
+    return spread_small_scan(read_table(spark, data_dir, "trade_messages"))
 
 
 def read_securities(spark: SparkSession, data_dir: str) -> DataFrame:
