@@ -138,3 +138,18 @@ def test_restated_performance_versions_never_overlap(spark):
     assert table.filter(F.col("transaction_to").isNotNull()).count() > 0
     at = history.performance_as_of(spark, data_dir("sf0.001"))
     assert at.groupBy("security_id").count().filter("count > 1").count() == 0
+
+
+def test_version_history_matches_definition(spark):
+    folder = data_dir("odd")
+    trades = records.clean_trades(read_messages(spark, folder))
+    versions = bitemporal.apply_amendments(bitemporal.initial_versions(trades), read_amendments(spark, folder)).collect()
+    starts = {(v["transaction_id"], v["transaction_from"]) for v in versions}
+    expected = []
+    for v in versions:
+        expected.append((v["transaction_id"], "entered" if v["version"] == 1 else "modified", v["transaction_from"]))
+        if v["transaction_to"] is not None and (v["transaction_id"], v["transaction_to"]) not in starts:
+            expected.append((v["transaction_id"], "deleted", v["transaction_to"]))
+    got = bitemporal.version_history(spark.createDataFrame(versions)).collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert any(e[1] == "deleted" for e in expected) and any(e[1] == "modified" for e in expected)

@@ -118,22 +118,23 @@ def version_history(versions: DataFrame, key: str = "transaction_id") -> DataFra
     """When each record was entered, modified and deleted.
 
     A closed version counts as a deletion unless another version of the same
-    record starts at the moment it closed.
+    record starts at the moment it closed. Versions of a record never overlap
+    in transaction time, so that other version is the next one by start time:
+    one window pass per record decides it.
     """
-    entered = versions.filter(F.col("version") == 1).select(
-        key, F.lit("entered").alias("event"), F.col("transaction_from").alias("event_at")
+    w = Window.partitionBy(key).orderBy(F.col("transaction_from").asc_nulls_first(), "version")
+    versions = versions.withColumn("_next", F.lead("transaction_from").over(w))
+    nxt = F.col("_next")
+    deleted = F.col("transaction_to").isNotNull() & (nxt.isNull() | (nxt != F.col("transaction_to")))
+    events = F.array(
+        F.struct(F.when(F.col("version") == 1, F.lit("entered")).otherwise(F.lit("modified")).alias("event"),
+                 F.col("transaction_from").alias("event_at")),
+        F.when(deleted, F.struct(F.lit("deleted").alias("event"), F.col("transaction_to").alias("event_at"))),
     )
-    modified = versions.filter(F.col("version") > 1).select(
-        key, F.lit("modified").alias("event"), F.col("transaction_from").alias("event_at")
+    return (
+        versions.select(key, F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e"))
+        .select(key, "e.event", "e.event_at")
     )
-    starts = versions.select(key, F.col("transaction_from").alias("event_at")).filter(F.col("event_at").isNotNull())
-    deleted = (
-        versions.filter(F.col("transaction_to").isNotNull())
-        .select(key, F.lit("deleted").alias("event"), F.col("transaction_to").alias("event_at"))
-        .join(starts, [key, "event_at"], "left_anti")
-        .select(key, "event", "event_at")
-    )
-    return entered.unionByName(modified).unionByName(deleted)
 
 
 def _same(a: Column, b: Column, is_double: bool, rel_tol: float) -> Column:
