@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import timestamp_literal
 from tradeflow.operators import bitemporal, performance, records, reporting
+from tradeflow.operators.dimensions import normalized_amendments
 from tradeflow.plans.detection import anomaly_table_from_trades
 from tradeflow.session import work_dir
 from tradeflow.sinks.warehouse import Warehouse
@@ -32,15 +33,18 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def amend_transactions(wh: Warehouse, amendments: DataFrame) -> None:
     """Apply amendments to the warehouse transactions, rewriting only the partitions they touch.
 
-    Amendments already applied find their trade changed or closed and have no
-    effect, so replaying a feed of amendments leaves the table as it is.
+    Only the partitions holding an amended trade are read (the amended ids are
+    semi-joined to the table, which prunes partitions at runtime), amended and
+    written back with dynamic partition overwrite. Amendments already applied
+    find their trade changed or closed and have no effect, so replaying a feed
+    of amendments leaves the table as it is.
     """
-    history = wh.read("transactions", keep_storage=True)
     carry = ["trade_date", "ingest_batch"]
-    versions = history.select(*bitemporal.VERSION_COLUMNS, *carry)
-    amended = bitemporal.apply_amendments(versions, amendments, carry=carry)
-    touched = amended.subtract(versions).select(*carry).distinct()
-    rows = amended.join(touched, carry, "left_semi").checkpoint(eager=True)
+    history = wh.read("transactions", keep_storage=True).select(*bitemporal.VERSION_COLUMNS, *carry)
+    amended_ids = normalized_amendments(amendments).select("transaction_id").distinct()
+    touched = history.join(amended_ids, "transaction_id", "left_semi").select(*carry).distinct()
+    scope = history.join(touched, carry, "left_semi")
+    rows = bitemporal.apply_amendments(scope, amendments, carry=carry).checkpoint(eager=True)
     wh.overwrite_partitions("transactions", rows)
 
 

@@ -92,7 +92,12 @@ class Warehouse:
         try:
             df = self.spark.read.parquet(self.path(table))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], schema)
+            if keep_storage and table == "transactions":
+                empty = empty.withColumn("trade_date", F.lit(None).cast("date")).withColumn(
+                    "ingest_batch", F.lit(None).cast("bigint")
+                )
+            return empty
         declared = [f.name for f in schema.fields if f.name in df.columns]
         extra = [c for c in df.columns if c not in declared and (keep_storage or c not in STORAGE_COLUMNS)]
         return df.select(*declared, *extra)
