@@ -116,3 +116,15 @@ def test_streaming_lag_alerts_equal_batch_with_late_samples(spark, tmp_path):
     got = sorted(map(tuple, lag_alerts.read_alerts(spark, root + "/alerts").collect()))
     expected = sorted(map(tuple, monitoring.sustained_lag_alerts(allrows).collect()))
     assert got == expected and len(expected) >= 2
+
+
+def test_lag_alerts_do_not_depend_on_chunking(spark):
+    from conftest import data_dir
+    from tradeflow.sources.tables import read_consumer_lag
+
+    samples = read_consumer_lag(spark, data_dir("sf0.01")).unionByName(lag_samples(spark))
+    slots = monitoring.lag_slots(samples)
+    whole = sorted(map(tuple, monitoring.episodes_from_slots(slots, chunk_seconds=10**9).collect()))
+    for chunk in (60, 75, 600, 3600):
+        assert sorted(map(tuple, monitoring.episodes_from_slots(slots, chunk_seconds=chunk).collect())) == whole
+    assert len(whole) >= 2

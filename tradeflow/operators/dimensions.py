@@ -74,7 +74,7 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     """Child rows whose non-NULL key matches no parent row (NULL keys are never orphans)."""
     parent_key = parent_key or key
     ids = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    return child.filter(F.col(key).isNotNull()).join(ids, key, "left_anti")
+    return dimension_join(child.filter(F.col(key).isNotNull()), ids, key, "left_anti")
 
 
 def orphan_trades(trades: DataFrame, securities: DataFrame, regions: DataFrame) -> DataFrame:

@@ -26,23 +26,68 @@ def lag_slots(samples: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame
 
 
 def episodes_from_slots(slots: DataFrame, threshold: int = 1000, duration_seconds: int = 300,
-                        max_missing: int = 4, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
-    """Firing episodes from per-slot lags (one row per episode)."""
+                        max_missing: int = 4, slot_seconds: int = SLOT_SECONDS,
+                        chunk_seconds: int = 86_400) -> DataFrame:
+    """Firing episodes from per-slot lags (one row per episode).
+
+    Each series is cut into chunks of ``chunk_seconds``; row windows run per
+    (series, chunk), so no task holds more than one chunk of one series even
+    when a single series carries most of the samples. What a chunk needs from
+    its past (the last slot before it, the episodes started before it) comes
+    from one summary row per chunk, carried forward by a window over the
+    chunks of a series.
+    """
     step = slot_seconds * 1_000_000
-    w = Window.partitionBy(*SERIES).orderBy("slot_us")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    breach = F.col("lag") > threshold
-    prev_breach = F.lag(breach).over(w)
-    prev_slot = F.lag("slot_us").over(w)
-    starts = breach & (
-        prev_breach.isNull() | ~prev_breach | ((F.col("slot_us") - prev_slot) > F.lit((max_missing + 1) * step))
-    )
-    marked = slots.withColumn("_start", starts).withColumn("_breach", breach)
-    marked = marked.withColumn("_episode", F.sum(F.col("_start").cast("int")).over(running)).withColumn(
-        "_episode_start", F.max(F.when(F.col("_start"), F.col("slot_us"))).over(running)
+    chunk_us = chunk_seconds * 1_000_000
+    max_gap = (max_missing + 1) * step
+    keyed = slots.withColumn("chunk", F.floor(F.col("slot_us") / F.lit(chunk_us)).cast("bigint")).withColumn(
+        "breach", F.col("lag") > threshold
+    )
+    in_chunk = Window.partitionBy(*SERIES, "chunk").orderBy("slot_us")
+    marked = keyed.withColumn("prev_slot", F.lag("slot_us").over(in_chunk)).withColumn(
+        "prev_breach", F.lag("breach").over(in_chunk)
+    )
+    # what each chunk hands to the next: its last slot, and where its episodes stand
+    chunk_start_local = F.col("breach") & F.col("prev_slot").isNotNull() & (
+        ~F.col("prev_breach") | ((F.col("slot_us") - F.col("prev_slot")) > F.lit(max_gap))
+    )
+    summary = marked.groupBy(*SERIES, "chunk").agg(
+        F.max_by(F.struct("slot_us", "breach"), "slot_us").alias("tail"),
+        F.min_by(F.struct("slot_us", "breach"), "slot_us").alias("head"),
+        F.count_if(chunk_start_local).alias("inner_starts"),
+        F.max(F.when(chunk_start_local, F.col("slot_us"))).alias("inner_last_start"),
+    )
+    earlier = Window.partitionBy(*SERIES).orderBy("chunk")
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("carry_slot", F.lag("tail.slot_us").over(earlier)).withColumn(
+        "carry_breach", F.lag("tail.breach").over(earlier)
+    )
+    head_starts = F.col("head.breach") & (
+        F.col("carry_slot").isNull() | ~F.col("carry_breach") | ((F.col("head.slot_us") - F.col("carry_slot")) > F.lit(max_gap))
+    )
+    summary = summary.withColumn("head_start", head_starts).withColumn(
+        "starts", F.col("inner_starts") + F.col("head_start").cast("int")
+    ).withColumn(
+        "last_start", F.coalesce("inner_last_start", F.when(F.col("head_start"), F.col("head.slot_us")))
+    )
+    summary = summary.withColumn(
+        "starts_before", F.coalesce(F.sum("starts").over(before), F.lit(0))
+    ).withColumn("start_before", F.max("last_start").over(before))
+    carry = summary.select(*SERIES, "chunk", "carry_slot", "carry_breach", "starts_before", "start_before")
+    joined = marked.join(carry, [*SERIES, "chunk"], "left")
+    prev_slot = F.coalesce("prev_slot", "carry_slot")
+    prev_breach = F.when(F.col("prev_slot").isNotNull(), F.col("prev_breach")).otherwise(F.col("carry_breach"))
+    starts = F.col("breach") & (prev_slot.isNull() | ~prev_breach | ((F.col("slot_us") - prev_slot) > F.lit(max_gap)))
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = joined.withColumn("_start", starts)
+    flagged = flagged.withColumn(
+        "_episode", F.col("starts_before") + F.sum(F.col("_start").cast("int")).over(running)
+    ).withColumn(
+        "_episode_start",
+        F.coalesce(F.max(F.when(F.col("_start"), F.col("slot_us"))).over(running), F.col("start_before")),
     )
     fire_after = F.col("_episode_start") + F.lit(duration_seconds * 1_000_000)
-    grouped = marked.filter("_breach").groupBy(*SERIES, "_episode").agg(
+    grouped = flagged.filter("breach").groupBy(*SERIES, "_episode").agg(
         F.min("slot_us").alias("start_us"),
         F.min(F.when(F.col("slot_us") >= fire_after, F.col("slot_us"))).alias("fired_us"),
         F.max("slot_us").alias("end_us"),

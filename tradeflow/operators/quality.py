@@ -125,7 +125,9 @@ def foreign_key_check(child: DataFrame, child_name: str, parent: DataFrame, pare
         parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
         .withColumn("_hit", F.lit(True))
     )
-    return keyed.join(parents, key, "left").agg(
+    from tradeflow.operators.joins import dimension_join
+
+    return dimension_join(keyed, parents, key, "left").agg(
         F.lit(child_name).alias("child"),
         F.lit(parent_name).alias("parent"),
         F.count(F.lit(1)).cast("bigint").alias("checked"),
