@@ -153,3 +153,17 @@ def test_version_history_matches_definition(spark):
     got = bitemporal.version_history(spark.createDataFrame(versions)).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
     assert any(e[1] == "deleted" for e in expected) and any(e[1] == "modified" for e in expected)
+
+
+def test_amended_price_bars_follow_current_versions(spark):
+    from tradeflow.plans import history
+    from tradeflow.operators import reporting
+
+    folder = data_dir("odd")
+    bars = history.amended_price_bars(spark, folder)
+    live = bitemporal.current(bitemporal.apply_amendments(
+        bitemporal.initial_versions(records.clean_trades(read_messages(spark, folder))), read_amendments(spark, folder)))
+    expected = reporting.price_bars(live.toPandas().pipe(spark.createDataFrame))
+    assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, expected.collect()))
+    original = reporting.price_bars(records.clean_trades(read_messages(spark, folder)))
+    assert sorted(map(tuple, bars.collect())) != sorted(map(tuple, original.collect()))

@@ -124,3 +124,12 @@ def anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = anomaly_table_from_trades(records.clean_trades(read_messages(spark, data_dir)), SECOND_BUILD_AT)
     wh.restate("anomalies", snapshot, "anomaly_id", ANOMALY_VALUES, SECOND_BUILD_AT)
     return wh.read("anomalies")
+
+
+def amended_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low and close over trades as currently amended.
+
+    Cancelled trades drop out and corrected prices replace the originals, so
+    the price history reflects what the books say now.
+    """
+    return reporting.price_bars(bitemporal.current(_versions(spark, data_dir)))
