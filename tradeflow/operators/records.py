@@ -63,7 +63,7 @@ def parse_fields(df: DataFrame, text_col: str = "value_text", quoted: bool = Fal
     keep = list(keep if keep is not None else [c for c in df.columns if c not in TRADE_FIELDS])
     if not quoted:
         return df.select(*keep, *split_fields(F.col(text_col)))
-    parsed = F.from_csv(F.col(text_col), RAW_TRADE_SCHEMA.simpleString(), {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col(text_col), RAW_TRADE_SCHEMA.simpleString(), {"mode": "PERMISSIVE", "escape": '"'})
     return df.select(*keep, parsed.alias("_rec")).select(*keep, *[F.col(f"_rec.{f}").alias(f) for f in TRADE_FIELDS])
 
 
