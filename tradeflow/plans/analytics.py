@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.operators import performance, records, reporting
+from tradeflow.session import materialize
 from tradeflow.sources.tables import read_messages, read_securities
 
 # Transaction time at which a performance build is recorded.
@@ -64,7 +65,7 @@ def sharpe_ratio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_metrics_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bitemporal performance table per security and Monday-start week."""
-    return performance.performance_table(_bars(spark, data_dir), RECORDED_AT, "week")
+    return performance.performance_table(materialize(_bars(spark, data_dir)), RECORDED_AT, "week")
 
 
 def sector_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:

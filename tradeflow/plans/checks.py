@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators import monitoring, quality, records
 from tradeflow.operators.dimensions import normalized_amendments
 from tradeflow.plans.feed import parse_trade_fields
+from tradeflow.session import materialize
 from tradeflow.sources.tables import (
     read_amendments,
     read_consumer_lag,
@@ -54,7 +55,7 @@ def validate_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared foreign keys of trades and amendments, with the rows breaking them."""
-    trades = records.clean_trades(read_messages(spark, data_dir))
+    trades = materialize(records.clean_trades(read_messages(spark, data_dir)))
     amendments = normalized_amendments(read_amendments(spark, data_dir)).select("amendment_id", "transaction_id")
     checks = [
         quality.foreign_key_check(trades, "clean_trades.security_id", read_securities(spark, data_dir),

@@ -11,7 +11,7 @@ from tradeflow.functions import timestamp_literal
 from tradeflow.operators import bitemporal, performance, records, reporting
 from tradeflow.operators.dimensions import normalized_amendments
 from tradeflow.plans.detection import anomaly_table_from_trades
-from tradeflow.session import work_dir
+from tradeflow.session import materialize, work_dir
 from tradeflow.sinks.warehouse import Warehouse
 from tradeflow.sources.tables import read_amendments, read_messages, read_regions
 
@@ -44,7 +44,7 @@ def amend_transactions(wh: Warehouse, amendments: DataFrame) -> None:
     amended_ids = normalized_amendments(amendments).select("transaction_id").distinct()
     touched = history.join(amended_ids, "transaction_id", "left_semi").select(*carry).distinct()
     scope = history.join(touched, carry, "left_semi")
-    rows = bitemporal.apply_amendments(scope, amendments, carry=carry).checkpoint(eager=True)
+    rows = materialize(bitemporal.apply_amendments(scope, amendments, carry=carry))
     wh.overwrite_partitions("transactions", rows)
 
 
@@ -83,13 +83,13 @@ def _two_builds(spark: SparkSession, data_dir: str, build, table: str, key: str,
     wh = Warehouse(spark, work_dir(spark, f"restated-{table}"))
     msgs = read_messages(spark, data_dir)
     early = msgs.filter(F.col("timestamp") < timestamp_literal(FIRST_BUILD_CUTOFF))
-    wh.restate(table, build(records.clean_trades(early), FIRST_BUILD_AT), key, values, FIRST_BUILD_AT)
-    wh.restate(table, build(records.clean_trades(msgs), SECOND_BUILD_AT), key, values, SECOND_BUILD_AT)
+    wh.restate(table, build(materialize(records.clean_trades(early)), FIRST_BUILD_AT), key, values, FIRST_BUILD_AT)
+    wh.restate(table, build(materialize(records.clean_trades(msgs)), SECOND_BUILD_AT), key, values, SECOND_BUILD_AT)
     return wh
 
 
 def _performance(trades: DataFrame, recorded_at) -> DataFrame:
-    return performance.performance_table(reporting.price_bars(trades), recorded_at, "month")
+    return performance.performance_table(materialize(reporting.price_bars(trades)), recorded_at, "month")
 
 
 def restate_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,8 @@ def performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistical anomaly findings, written as the bitemporal anomalies table."""
     wh = Warehouse(spark, work_dir(spark, "anomalies"))
-    snapshot = anomaly_table_from_trades(records.clean_trades(read_messages(spark, data_dir)), SECOND_BUILD_AT)
+    trades = materialize(records.clean_trades(read_messages(spark, data_dir)))
+    snapshot = anomaly_table_from_trades(trades, SECOND_BUILD_AT)
     wh.restate("anomalies", snapshot, "anomaly_id", ANOMALY_VALUES, SECOND_BUILD_AT)
     return wh.read("anomalies")
 

@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), "tradeflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads the same intermediate result in several branches:
+    it is computed once, and a lost executor re-reads files instead of
+    re-running the lineage back to the raw feed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

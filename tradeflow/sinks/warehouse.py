@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import utc_date
 from tradeflow.operators.bitemporal import restate
 from tradeflow.schemas import WAREHOUSE_TABLES
+from tradeflow.session import materialize
 
 # Physical partition columns; ``trade_date`` and ``ingest_batch`` are storage
 # columns of ``transactions`` and are dropped on read.
@@ -165,7 +166,7 @@ class Warehouse:
         merged = restate(history, snapshot, key, value_cols, recorded_at)
         changed = merged.subtract(history)
         touched = changed.select(part).distinct()
-        rows = merged.join(touched, part, "left_semi").checkpoint(eager=True)
+        rows = materialize(merged.join(touched, part, "left_semi"))
         if history.isEmpty():
             self.overwrite(table, rows)
         else:
