@@ -128,3 +128,26 @@ def test_lag_alerts_do_not_depend_on_chunking(spark):
     for chunk in (60, 75, 600, 3600):
         assert sorted(map(tuple, monitoring.episodes_from_slots(slots, chunk_seconds=chunk).collect())) == whole
     assert len(whole) >= 2
+
+
+def test_external_warehouse_batches_replace_themselves(spark, tmp_path):
+    from tradeflow.sinks.external import ExternalTable
+
+    # an embedded, in-process database stands in for the external warehouse
+    url = f"jdbc:derby:{tmp_path}/warehouse;create=true"
+    table = ExternalTable("TRANSACTIONS", {"url": url, "driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    parts = feed_parts(spark)
+    for i, p in enumerate(parts):
+        drop_part(p, src, i)
+        loader = TradeBatchLoader(state_dir=os.path.join(root, "state"), external=table)
+        jobs.start_loader(read_message_stream(spark, src, "*.parquet"), loader, os.path.join(root, "ck")).awaitTermination()
+    loader(parts[2], 2)  # a retried batch
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    expected = records.clean_trades(everything)
+    got = table.read(spark).select(*expected.columns)
+    key = lambda r: r["transaction_id"]
+    assert sorted([r["transaction_id"] for r in got.collect()]) == sorted(r["transaction_id"] for r in expected.collect())
+    g = {key(r): r for r in got.collect()}
+    for r in expected.collect():
+        assert g[key(r)]["price_per_unit"] == r["price_per_unit"] and g[key(r)]["transaction_date"] == r["transaction_date"]
