@@ -73,12 +73,12 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_anomalies_table_matches_reference_sql(spark):
+def test_anomalies_table_matches_expected_sql(spark):
     folder = data_dir("odd")
     got = history.anomalies_table(spark, folder)
     assert "description" in got.columns

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality and monitoring jobs."""
+"""Expected results of the quality and monitoring jobs, stated in DuckDB SQL for the tests."""
 
 from tradeflow.plans.feed_sql import CLEAN_TRADES_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statistical anomaly jobs."""
+"""Expected results of the statistical anomaly jobs, stated in DuckDB SQL for the tests."""
 
 from tradeflow.plans.analytics_sql import BARS_CTE, _uuid
 from tradeflow.plans.reports_sql import REGION_NAMES_CTE

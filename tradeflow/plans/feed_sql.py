@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs, used by the tests.
+"""Expected results of the feed jobs, stated in DuckDB SQL for the tests.
 
 Each constant states what the job of the same name returns, over views named
 like the input tables. ``CLEAN_TRADES_CTE`` is the shared definition of a clean

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reporting jobs, used by the tests."""
+"""Expected results of the reporting jobs, stated in DuckDB SQL for the tests."""
 
 from tradeflow.plans.feed_sql import CLEAN_TRADES_CTE
 
