@@ -15,12 +15,14 @@ T = dt.datetime
 
 
 def one_trade(spark, tid="t1", tfrom=T(2025, 3, 3, 10), tto=None):
+    """One trade made up for the test."""
     row = (tid, T(2025, 3, 3, 10), "s1", "r1", D("10"), D("1000"), "stock", "buy", D("100"),
            T(2025, 3, 3, 10), T(2025, 3, 5, 10), tfrom, tto)
     return spark.createDataFrame([row], TRADE_SCHEMA)
 
 
 def amendments(spark, rows):
+    """Amendment rows made up for the test."""
     return spark.createDataFrame(
         rows,
         "amendment_id bigint, transaction_id string, action string, recorded_at timestamp, "

@@ -35,6 +35,7 @@ def test_single_trade_has_no_deviation_and_mean_is_exact(spark):
 
 
 def test_unknown_region_is_kept_and_reported(spark, tmp_path):
+    # dimension rows made up for the test, with the blanks and case variants the feed has
     regions = spark.createDataFrame(
         [("r1", "Europe ", "France"), ("r2", "europe", "Spain"), ("r3", "Europe", "Italy"), ("r4", "APAC", " Japan")],
         "region_id string, region_name string, country string",
@@ -52,6 +53,7 @@ def test_unknown_region_is_kept_and_reported(spark, tmp_path):
 
 
 def bars(spark, closes, start=dt.date(2025, 3, 3)):
+    """Daily closes of one security, made up for the test."""
     rows = [("s1", start + dt.timedelta(days=i), D(str(c))) for i, c in enumerate(closes)]
     return spark.createDataFrame(rows, "security_id string, date date, closing_price decimal(20,5)")
 
