@@ -39,10 +39,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     groups would otherwise parse on a few cores. A large input already has
     many splits and is left as it is, so this never adds a shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
