@@ -151,3 +151,18 @@ def test_external_warehouse_batches_replace_themselves(spark, tmp_path):
     g = {key(r): r for r in got.collect()}
     for r in expected.collect():
         assert g[key(r)]["price_per_unit"] == r["price_per_unit"] and g[key(r)]["transaction_date"] == r["transaction_date"]
+
+
+def test_one_feed_into_several_sinks(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    parts = feed_parts(spark)
+    regions = spark.createDataFrame(REGIONS, "region_id string, region_name string, country string")
+    for i, p in enumerate(parts):
+        drop_part(p, src, i)
+        for q in jobs.run_ingest(read_message_stream(spark, src, "*.parquet"), root, regions=regions, archive=True):
+            q.awaitTermination()
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    expected = sorted(map(tuple, records.clean_trades(everything).collect()))
+    assert sorted(map(tuple, read_trade_files(spark, os.path.join(root, "trades")).collect())) == expected
+    assert spark.read.parquet(os.path.join(root, "raw_messages")).count() == everything.count()
+    assert read_summary(spark, os.path.join(root, "transaction_summary")).count() > 0
