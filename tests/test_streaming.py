@@ -166,3 +166,23 @@ def test_one_feed_into_several_sinks(spark, tmp_path):
     assert sorted(map(tuple, read_trade_files(spark, os.path.join(root, "trades")).collect())) == expected
     assert spark.read.parquet(os.path.join(root, "raw_messages")).count() == everything.count()
     assert read_summary(spark, os.path.join(root, "transaction_summary")).count() > 0
+
+
+def test_weekly_deliveries_of_the_odd_feed_equal_the_batch_job(spark, tmp_path):
+    from conftest import data_dir
+    from tradeflow.sources.tables import read_messages
+
+    msgs = read_messages(spark, data_dir("odd"))
+    week = F.date_trunc("week", "timestamp")
+    weeks = sorted(r[0] for r in msgs.select(week.alias("w")).distinct().collect())
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    wh = Warehouse(spark, os.path.join(root, "wh"))
+    for i, w in enumerate(weeks[::3]):
+        # three weeks per delivery, each consumed by a run resuming from the checkpoint
+        chunk = msgs.filter((week >= F.lit(w)) & ((week < F.lit(weeks[i * 3 + 3])) if i * 3 + 3 < len(weeks) else F.lit(True)))
+        chunk.coalesce(1).write.mode("append").parquet(src)
+        loader = TradeBatchLoader(state_dir=os.path.join(root, "state"), warehouse=wh)
+        jobs.start_loader(read_message_stream(spark, src, "*.parquet"), loader, os.path.join(root, "ck")).awaitTermination()
+    got = sorted(map(tuple, wh.read("transactions").collect()))
+    assert got == sorted(map(tuple, records.clean_trades(msgs).collect()))
+    assert len(weeks) >= 6
