@@ -14,6 +14,7 @@ from tradeflow.plans import (
     feed,
     feed_sql,
     history,
+    history_sql,
     reports,
     reports_sql,
     streams,
@@ -54,6 +55,12 @@ CASES = [
     (analytics.performance_metrics_weekly, analytics_sql.PERFORMANCE_METRICS_WEEKLY_SQL),
     (analytics.sector_monthly_performance, analytics_sql.SECTOR_MONTHLY_PERFORMANCE_SQL),
     (history.performance_metrics, analytics_sql.PERFORMANCE_METRICS_SQL),
+    (history.apply_trade_amendments, history_sql.APPLY_TRADE_AMENDMENTS_SQL),
+    (history.current_trades, history_sql.CURRENT_TRADES_SQL),
+    (history.trades_as_of, history_sql.TRADES_AS_OF_SQL),
+    (history.trade_version_history, history_sql.TRADE_VERSION_HISTORY_SQL),
+    (history.amended_daily_summary, history_sql.AMENDED_DAILY_SUMMARY_SQL),
+    (history.amended_price_bars, history_sql.AMENDED_PRICE_BARS_SQL),
     (detection.zscore_volume_anomalies, detection_sql.ZSCORE_VOLUME_ANOMALIES_SQL),
     (detection.moving_average_volume_anomalies, detection_sql.MOVING_AVERAGE_VOLUME_ANOMALIES_SQL),
     (detection.price_spike_anomalies, detection_sql.PRICE_SPIKE_ANOMALIES_SQL),

@@ -174,7 +174,7 @@ FROM clean_trades GROUP BY 1
 
 QUARANTINE_DAILY_REPORT_SQL = f"""{_OUTCOME},
 delivered AS (
-  SELECT o.outcome, CAST(m."timestamp" AS DATE) AS delivery_date
+  SELECT o.outcome, CAST(m."timestamp" AT TIME ZONE 'UTC' AS DATE) AS delivery_date
   FROM outcomes o JOIN trade_messages m USING (topic, "partition", "offset")
 )
 SELECT delivery_date, outcome AS reason, count(*) AS messages FROM delivered WHERE outcome <> 'loaded' GROUP BY 1, 2
