@@ -61,6 +61,8 @@ CASES = [
     (history.trade_version_history, history_sql.TRADE_VERSION_HISTORY_SQL),
     (history.amended_daily_summary, history_sql.AMENDED_DAILY_SUMMARY_SQL),
     (history.amended_price_bars, history_sql.AMENDED_PRICE_BARS_SQL),
+    (history.restate_performance_metrics, history_sql.RESTATE_PERFORMANCE_METRICS_SQL),
+    (history.performance_as_of, history_sql.PERFORMANCE_AS_OF_SQL),
     (detection.zscore_volume_anomalies, detection_sql.ZSCORE_VOLUME_ANOMALIES_SQL),
     (detection.moving_average_volume_anomalies, detection_sql.MOVING_AVERAGE_VOLUME_ANOMALIES_SQL),
     (detection.price_spike_anomalies, detection_sql.PRICE_SPIKE_ANOMALIES_SQL),

@@ -85,3 +85,45 @@ SELECT security_id, CAST(transaction_date AS DATE) AS date,
        max(price_per_unit) AS high_price, min(price_per_unit) AS low_price
 FROM versions WHERE transaction_to IS NULL AND security_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _restated_performance() -> str:
+    from tradeflow.plans.analytics_sql import performance_table_sql
+
+    early_feed = """(SELECT * FROM trade_messages WHERE "timestamp" < TIMESTAMPTZ '2025-03-01 00:00:00+00')"""
+    first = performance_table_sql("month", "perf", "2025-03-01 00:00:00").replace(
+        "FROM trade_messages", f"FROM {early_feed}", 1
+    )
+    second = performance_table_sql("month", "perf", "2025-04-10 00:00:00")
+
+    def near(c: str) -> str:
+        return (f"((r1.{c} IS NULL AND r2.{c} IS NULL) OR (r1.{c} IS NOT NULL AND r2.{c} IS NOT NULL "
+                f"AND abs(r1.{c} - r2.{c}) <= 1e-9 * greatest(abs(r1.{c}), abs(r2.{c}))))")
+
+    same = " AND ".join(
+        [f"r1.{c} IS NOT DISTINCT FROM r2.{c}" for c in ("security_id", "start_date", "end_date", "valid_from", "valid_to")]
+        + [near(c) for c in ("roi", "volatility", "sharpe_ratio")]
+    )
+    return f"""
+WITH r1 AS (SELECT * FROM ({first})), r2 AS (SELECT * FROM ({second})),
+cmp AS (
+  SELECT r1.performance_id, r2.performance_id IS NOT NULL AND {same} AS same
+  FROM r1 LEFT JOIN r2 ON r1.performance_id = r2.performance_id
+),
+restated AS (
+  SELECT r1.* EXCLUDE (transaction_to),
+         CASE WHEN cmp.same THEN CAST(NULL AS TIMESTAMP) ELSE TIMESTAMP '2025-04-10 00:00:00' END AS transaction_to
+  FROM r1 JOIN cmp USING (performance_id)
+  UNION ALL
+  SELECT r2.* FROM r2 LEFT JOIN cmp USING (performance_id) WHERE cmp.same IS NULL OR NOT cmp.same
+)"""
+
+
+RESTATE_PERFORMANCE_METRICS_SQL = _restated_performance() + "\nSELECT * FROM restated"
+
+PERFORMANCE_AS_OF_SQL = _restated_performance() + """
+SELECT * FROM restated
+WHERE valid_from <= TIMESTAMP '2025-02-10 12:00:00' AND (valid_to IS NULL OR TIMESTAMP '2025-02-10 12:00:00' < valid_to)
+  AND transaction_from <= TIMESTAMP '2025-03-15 00:00:00'
+  AND (transaction_to IS NULL OR TIMESTAMP '2025-03-15 00:00:00' < transaction_to)
+"""
