@@ -18,6 +18,7 @@ from tradeflow.plans import (
     reports,
     reports_sql,
     streams,
+    warehouse_sql,
     warehouse,
 )
 
@@ -72,6 +73,13 @@ CASES = [
     (checks.expect_trade_type_values, checks_sql.EXPECT_TRADE_TYPE_VALUES_SQL),
     (checks.expect_foreign_keys, checks_sql.EXPECT_FOREIGN_KEYS_SQL),
     (checks.consumer_lag_alerts, checks_sql.CONSUMER_LAG_ALERTS_SQL),
+    (checks.expect_trade_columns, checks_sql.EXPECT_TRADE_COLUMNS_SQL),
+    (checks.validate_trade_feed, checks_sql.VALIDATE_TRADE_FEED_SQL),
+    (warehouse.refresh_security_dimension, warehouse_sql.REFRESH_SECURITY_DIMENSION_SQL),
+    (warehouse.refresh_region_dimension, warehouse_sql.REFRESH_REGION_DIMENSION_SQL),
+    (warehouse.provision_warehouse, warehouse_sql.PROVISION_WAREHOUSE_SQL),
+    (warehouse.nightly_warehouse_build, warehouse_sql.NIGHTLY_WAREHOUSE_BUILD_SQL),
+    (streams.archive_raw_messages, warehouse_sql.ARCHIVE_RAW_MESSAGES_SQL),
     (warehouse.end_of_day_refresh, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),
     (streams.load_trades_to_warehouse, feed_sql.CLEAN_TRADES_SQL),
     (streams.streaming_transaction_summary, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),

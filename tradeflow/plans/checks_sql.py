@@ -80,3 +80,26 @@ SELECT consumer_group, topic, "partition", make_timestamp(start_us) AS episode_s
        make_timestamp(end_us) AS episode_end, peak_lag, 'critical' AS severity
 FROM g WHERE fired_us IS NOT NULL
 """
+
+EXPECT_TRADE_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+  ('parsed', 'transaction_id', true), ('parsed', 'transaction_date', true),
+  ('parsed', 'security_id', true), ('parsed', 'trade_value', true),
+  ('raw', 'transaction_id', false), ('raw', 'transaction_date', false),
+  ('raw', 'security_id', false), ('raw', 'trade_value', false)
+) AS t(frame, "column", success)
+"""
+
+VALIDATE_TRADE_FEED_SQL = f"""
+WITH rules AS (
+  SELECT 'column_exists' AS rule, c AS "column", true AS success, CAST(0 AS BIGINT) AS checked, CAST(0 AS BIGINT) AS unexpected
+  FROM (VALUES ('transaction_id'), ('transaction_date'), ('security_id'), ('trade_value')) AS t(c)
+  UNION ALL SELECT * FROM ({EXPECT_TRADE_FIELD_TYPES_SQL})
+  UNION ALL SELECT * FROM ({EXPECT_UNIQUE_TRANSACTION_IDS_SQL})
+  UNION ALL SELECT * FROM ({EXPECT_TRADE_TYPE_VALUES_SQL})
+)
+SELECT * FROM rules
+UNION ALL
+SELECT 'suite', CAST(NULL AS VARCHAR), count(*) FILTER (WHERE NOT success) = 0, count(*), count(*) FILTER (WHERE NOT success)
+FROM rules
+"""
