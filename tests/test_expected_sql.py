@@ -80,6 +80,7 @@ CASES = [
     (warehouse.provision_warehouse, warehouse_sql.PROVISION_WAREHOUSE_SQL),
     (warehouse.nightly_warehouse_build, warehouse_sql.NIGHTLY_WAREHOUSE_BUILD_SQL),
     (streams.archive_raw_messages, warehouse_sql.ARCHIVE_RAW_MESSAGES_SQL),
+    (streams.publish_trade_messages, feed_sql.PUBLISH_TRADE_MESSAGES_SQL),
     (warehouse.end_of_day_refresh, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),
     (streams.load_trades_to_warehouse, feed_sql.CLEAN_TRADES_SQL),
     (streams.streaming_transaction_summary, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),

@@ -179,3 +179,25 @@ delivered AS (
 )
 SELECT delivery_date, outcome AS reason, count(*) AS messages FROM delivered WHERE outcome <> 'loaded' GROUP BY 1, 2
 """
+
+
+def _text(name: str) -> str:
+    """A clean trade field as message text: times with a fraction only when non-zero, 5-place decimals."""
+    if name in ("transaction_date", "valid_from", "valid_to", "transaction_from", "transaction_to"):
+        return (f"strftime({name}, '%Y-%m-%d %H:%M:%S') || "
+                f"CASE WHEN epoch_us({name}) % 1000000 <> 0 "
+                f"THEN '.' || lpad(CAST(epoch_us({name}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END")
+    return f"CAST({name} AS VARCHAR)"
+
+
+def _quoted(expr: str) -> str:
+    return (f"coalesce(CASE WHEN ({expr}) LIKE '%,%' OR ({expr}) LIKE '%\"%' OR ({expr}) LIKE '%' || chr(10) || '%' "
+            f"OR ({expr}) LIKE '%' || chr(13) || '%' "
+            f"THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' ELSE {expr} END, '')")
+
+
+PUBLISH_TRADE_MESSAGES_SQL = f"""{CLEAN_TRADES_CTE}
+SELECT transaction_id, CAST(NULL AS VARCHAR) AS key_text,
+       {" || ',' || ".join(_quoted(_text(n)) for n in _FIELDS)} AS value_text
+FROM clean_trades
+"""
