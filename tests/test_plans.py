@@ -12,7 +12,14 @@ from tradeflow.sources.tables import read_messages
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue().split("== Physical Plan ==")[-1]
 
 
 def test_region_join_is_broadcast(spark):
