@@ -118,3 +118,12 @@ def test_parse_json_equals_csv_record(spark):
 
     objects = trades.select(F.to_json(F.struct(*trade_text_columns()), {"ignoreNullFields": "false"}).alias("value_text"))
     assert sorted(map(tuple, records.parse_json(objects).collect())) == sorted(map(tuple, trades.collect()))
+
+
+def test_generic_deduplicate_keeps_the_earliest_row(spark):
+    tid = "abababab-0000-0000-0000-000000000007"
+    msgs = messages(spark, [line(tid=tid, price="1.00000"), line(tid=tid, price="2.00000"), line()])
+    valid = records.parsed_messages(msgs).filter(F.col("reason").isNull())
+    out = records.deduplicate(valid, ["transaction_id"])
+    assert out.columns == valid.columns and out.count() == 2
+    assert out.filter(F.col("transaction_id") == tid).first()["price_per_unit"] == decimal.Decimal("1.00000")

@@ -291,3 +291,21 @@ def parse_json(df: DataFrame, text_col: str = "value_text") -> DataFrame:
     obj = F.from_json(F.col(text_col), RAW_TRADE_SCHEMA.simpleString())
     raw = df.select(obj.alias("_r")).select(*[F.col(f"_r.{f}").alias(f) for f in TRADE_FIELDS])
     return normalize_trade_fields(raw).select(*TRADE_FIELDS)
+
+
+def deduplicate(df: DataFrame, keys: list[str], order: list[str] | None = None, watermark: str | None = None,
+                delay: str = "3 days") -> DataFrame:
+    """One row per key, on a batch or a streaming frame.
+
+    In batch the row smallest by ``order`` (default: earliest delivered) is
+    kept, through the partially aggregated ``earliest_per_key``. On a stream,
+    ``watermark`` names the event-time column that bounds the state: copies
+    arriving after the watermark has passed are dropped. Without it the state
+    keeps every key ever seen.
+    """
+    if df.isStreaming:
+        if watermark:
+            return df.withWatermark(watermark, delay).dropDuplicatesWithinWatermark(keys)
+        return df.dropDuplicates(keys)
+    order = order or [c for c in DELIVERY_ORDER if c in df.columns]
+    return earliest_per_key(df, keys, order, [c for c in df.columns if c not in keys]).select(*df.columns)
