@@ -53,7 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder of its own.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    active = sc.getCheckpointDir()
+    if configured and not active:
+        sc.setCheckpointDir(configured)
+    root = configured or active
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
