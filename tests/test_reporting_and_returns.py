@@ -89,3 +89,23 @@ def test_weekly_periods_start_on_monday(spark):
     weeks = performance.weekly_returns(b).orderBy("week_start").collect()
     assert [w["week_start"] for w in weeks] == [dt.date(2025, 3, 3), dt.date(2025, 3, 10)]
     assert weeks[0]["week_close"] == D("140.00000") and math.isclose(weeks[1]["weekly_return"], 170 / 140 - 1)
+
+
+def test_dimension_refresh_derives_stable_ids(spark, tmp_path):
+    from tradeflow.sinks.warehouse import Warehouse
+
+    # region rows made up for the test; one arrives without an id
+    rows = spark.createDataFrame(
+        [(None, "Europe", " France "), ("r2", "APAC", "Japan"), ("r2", "APAC", "Japan")],
+        "region_id string, region_name string, country string",
+    )
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.refresh_dimension("regions", rows, "region_id", "reg", ["country"])
+    first = sorted(map(tuple, wh.read("regions").collect()))
+    wh.refresh_dimension("regions", rows, "region_id", "reg", ["country"])
+    assert sorted(map(tuple, wh.read("regions").collect())) == first and len(first) == 2
+    keys = dict((r[2].strip(), r[0]) for r in first)
+    import hashlib
+
+    h = hashlib.md5(b"reg:France").hexdigest()
+    assert keys["France"] == f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}" and keys["Japan"] == "r2"

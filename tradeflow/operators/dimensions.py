@@ -109,3 +109,14 @@ def orphan_amendments(amendments: DataFrame, trades: DataFrame) -> DataFrame:
         "amendment_id", "transaction_id"
     )
 
+
+
+def surrogate_key(df: DataFrame, name: str, namespace: str, natural_key: list[str]) -> DataFrame:
+    """Fill ``name`` with a UUID-shaped key derived from the natural key where it is missing.
+
+    The same natural key always gets the same id, so reloads and retries agree
+    and facts loaded earlier keep joining.
+    """
+    derived = stable_uuid(namespace, *[F.trim(F.col(c)) for c in natural_key])
+    current = F.col(name) if name in df.columns else F.lit(None).cast("string")
+    return df.withColumn(name, F.coalesce(current, derived))

@@ -153,6 +153,19 @@ class Warehouse:
         for d in emptied:
             empty.write.mode("overwrite").parquet(os.path.join(self.path(table), f"{date_col}={d}"))
 
+    def refresh_dimension(self, table: str, rows: DataFrame, id_column: str, namespace: str,
+                          natural_key: list[str]) -> None:
+        """Replace all rows of a dimension; missing ids are derived from the natural key.
+
+        Rows absent from ``rows`` disappear; identical copies collapse. Running
+        the refresh twice gives the same table.
+        """
+        from tradeflow.operators.dimensions import surrogate_key
+
+        keyed = surrogate_key(rows, id_column, namespace, natural_key)
+        columns = [f.name for f in WAREHOUSE_TABLES[table].fields]
+        self.overwrite(table, materialize(keyed.select(*columns).dropDuplicates()))
+
     def restate(self, table: str, snapshot: DataFrame, key: str, value_cols: list[str], recorded_at) -> None:
         """Merge a recomputed snapshot into a bitemporal table, rewriting only touched partitions.
 
