@@ -5,7 +5,6 @@ import decimal
 import math
 
 from builders import line, messages
-from pyspark.sql import functions as F
 
 from tradeflow.operators import dimensions, performance, records, reporting
 
