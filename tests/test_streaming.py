@@ -186,3 +186,21 @@ def test_weekly_deliveries_of_the_odd_feed_equal_the_batch_job(spark, tmp_path):
     got = sorted(map(tuple, wh.read("transactions").collect()))
     assert got == sorted(map(tuple, records.clean_trades(msgs).collect()))
     assert len(weeks) >= 6
+
+
+def test_log_files_read_the_same_as_batch_and_stream(spark, tmp_path):
+    from tradeflow.sources.feed import read_log_files
+
+    # made-up log lines: a quoted field with a comma, a short line, a long line and a blank line
+    lines = [line(tid="l1"), line(tid="l2", stype='"ETF, leveraged"'), "l3,2025-03-03 10:00:00,s", line(tid="l4") + ",x", ""]
+    src = str(tmp_path / "logs")
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(src)
+    batch = read_log_files(spark, src)
+    stream = read_log_files(spark, src, streaming=True)
+    out = str(tmp_path / "out")
+    q = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    rows = sorted(map(tuple, batch.collect()), key=str)
+    assert rows == sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    assert len(rows) == 4
+    assert [r for r in rows if r[0] == "l2"][0][6] == "ETF, leveraged"
