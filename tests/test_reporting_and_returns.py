@@ -108,3 +108,20 @@ def test_dimension_refresh_derives_stable_ids(spark, tmp_path):
 
     h = hashlib.md5(b"reg:France").hexdigest()
     assert keys["France"] == f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}" and keys["Japan"] == "r2"
+
+
+def test_replacing_dates_clears_a_date_whose_result_is_empty(spark, tmp_path):
+    from tradeflow.sinks.warehouse import Warehouse
+
+    schema = ("transaction_date date, security_type string, region_name string, "
+              "total_trade_volume decimal(20,5), total_trade_value decimal(20,5)")
+    d1, d2, d3 = dt.date(2025, 3, 3), dt.date(2025, 3, 4), dt.date(2025, 3, 5)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    # summary rows made up for the test
+    wh.overwrite("transaction_summary", spark.createDataFrame(
+        [(d1, "stock", "Europe", D("1"), D("2")), (d2, "bond", "APAC", D("3"), D("4")), (d3, "ETF", None, D("5"), D("6"))], schema))
+    fresh = spark.createDataFrame([(d1, "stock", "Europe", D("10"), D("20"))], schema)
+    touched = spark.createDataFrame([(d1,), (d2,)], "transaction_date date")
+    wh.replace_dates("transaction_summary", fresh, touched, "transaction_date")
+    got = sorted(map(tuple, wh.read("transaction_summary").collect()))
+    assert got == [(d1, "stock", "Europe", D("10.00000"), D("20.00000")), (d3, "ETF", None, D("5.00000"), D("6.00000"))]
