@@ -125,3 +125,20 @@ def test_replacing_dates_clears_a_date_whose_result_is_empty(spark, tmp_path):
     wh.replace_dates("transaction_summary", fresh, touched, "transaction_date")
     got = sorted(map(tuple, wh.read("transaction_summary").collect()))
     assert got == [(d1, "stock", "Europe", D("10.00000"), D("20.00000")), (d3, "ETF", None, D("5.00000"), D("6.00000"))]
+
+
+def test_provisioning_keeps_rows_unless_replacing(spark, tmp_path):
+    import uuid
+
+    from tradeflow.sinks.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
+    wh.provision()
+    # region rows made up for the test
+    wh.overwrite("regions", spark.createDataFrame([("r1", "Europe", "France")], "region_id string, region_name string, country string"))
+    wh.provision()
+    assert wh.read("regions").count() == 1
+    assert [r["column_name"] for r in wh.describe().filter("table_name = 'anomalies'").orderBy("column_position").collect()][-1] == "transaction_to"
+    wh.provision(replace=True)
+    assert wh.read("regions").count() == 0
+    assert spark.table(f"{wh.database}.regions").count() == 0

@@ -67,6 +67,8 @@ class Warehouse:
             name = f"`{self.database}`.`{table}`"
             if replace:
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                # the table files outlive the catalog entry; replacing starts the table empty
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
             if self.spark.catalog.tableExists(f"{self.database}.{table}"):
                 continue
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
