@@ -204,3 +204,21 @@ def test_log_files_read_the_same_as_batch_and_stream(spark, tmp_path):
     assert rows == sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
     assert len(rows) == 4
     assert [r for r in rows if r[0] == "l2"][0][6] == "ETF, leveraged"
+
+
+def test_backfill_twice_gives_the_same_table(spark, tmp_path):
+    from conftest import data_dir
+    from tradeflow.plans.streams import rebuild_from_archive
+    from tradeflow.sources.tables import read_messages
+
+    msgs = read_messages(spark, data_dir("sf0.001"))
+    archive = str(tmp_path / "archive")
+    jobs.start_archive(read_message_stream(spark, data_dir("sf0.001"), "trade_messages.parquet"), archive,
+                       str(tmp_path / "ck")).awaitTermination()
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rebuild_from_archive(wh, spark.read.parquet(archive))
+    first = sorted(map(tuple, wh.read("transactions").collect()))
+    rebuild_from_archive(wh, spark.read.parquet(archive))
+    assert sorted(map(tuple, wh.read("transactions").collect())) == first
+    assert first == sorted(map(tuple, records.clean_trades(msgs).collect()))
+    assert spark.read.parquet(wh.path("quarantine")).count() == msgs.count() - len(first)
