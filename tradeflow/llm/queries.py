@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.passages import remove_repeated_passages
+from tradeflow.llm.personal_data import CERTAIN, find_personal_data
+from tradeflow.llm.quality import judge_quality
 from tradeflow.llm.sharding import shard_rows
 from tradeflow.sources.tables import table_path
 
@@ -65,3 +68,30 @@ def token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into windows of 1,024 tokens."""
     packed = pack_documents(_table(spark, data_dir, "documents"), ranks_path())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s.kind.isin(*CERTAIN))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", partial(_of_kind, kind))).cast("long").alias(f"n_{kind}") for kind in CERTAIN),
+        F.sha2(_joined(certain), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"),
+    )
+
+
+def _of_kind(kind: str, span: Column) -> Column:
+    return span.kind == kind
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document's quality, and whether it is worth keeping."""
+    judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]
+    return judged.select("doc_id", *(f"quality.{name}" for name in names))
