@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
+from tradeflow.llm.near_duplicates import group_near_duplicates
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.passages import remove_repeated_passages
 from tradeflow.llm.personal_data import CERTAIN, find_personal_data
@@ -95,3 +96,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "text"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]
     return judged.select("doc_id", *(f"quality.{name}" for name in names))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and which one of each group to keep."""
+    grouped = group_near_duplicates(_table(spark, data_dir, "documents"), shingle=2)
+    return grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
