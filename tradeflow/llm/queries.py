@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
+from tradeflow.llm.language_model import score_documents
+from tradeflow.llm.licenses import find_licenses
 from tradeflow.llm.near_duplicates import group_near_duplicates
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.passages import remove_repeated_passages
@@ -102,3 +104,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, and which one of each group to keep."""
     grouped = group_near_duplicates(_table(spark, data_dir, "documents"), shingle=2)
     return grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licence notices each document carries."""
+    return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like the documents labelled good than like all others."""
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return score_documents(_table(spark, data_dir, "documents"), good)
