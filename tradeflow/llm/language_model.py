@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import words as W
 
-#: Cells for words and for word pairs; two tables of 8-byte counts take 5 MB.
-WORD_CELLS, PAIR_CELLS = 1 << 16, 1 << 18
+#: Cells for words and for word pairs; two tables of 8-byte counts take 10 MB.
+WORD_CELLS, PAIR_CELLS = 1 << 17, 1 << 19
 CELLS = WORD_CELLS + PAIR_CELLS
-#: Weights of the pair, word and uniform estimates.
-WEIGHTS = (0.6, 0.35, 0.05)
+#: A word's estimate from its own frequency counts as much as so many places where the word before it stood.
+PRIOR = 100
 
 _WORDS = W.byte_classes(W.BLANKS, lower=True)
 
@@ -55,11 +55,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def loss(counts: np.ndarray, own: tuple[np.ndarray, np.ndarray, np.ndarray], cells: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """Bits per token under a model; own: what the document itself adds to the count of each token's word, pair and history, and in all."""
     word, pair, history = cells
-    words = np.maximum(counts[:WORD_CELLS].sum() - own[3], 1)
-    single = np.maximum(counts[word] - own[0], 0) / words
-    # what a history was followed by counts as often as the history itself, but for collisions
-    double = np.minimum(np.maximum(counts[pair] - own[1], 0) / np.maximum(np.where(history < 0, words, counts[np.maximum(history, 0)] - own[2]), 1), 1)
-    return -np.log2(WEIGHTS[0] * double + WEIGHTS[1] * single + WEIGHTS[2] / WORD_CELLS)
+    words = np.maximum(counts[:WORD_CELLS].sum() - own[3], 0)
+    single = (np.maximum(counts[word] - own[0], 0) + 1) / (words + WORD_CELLS)
+    # other pairs share each cell; what they add on average is taken off
+    together = np.maximum(counts[pair] - own[1] - words / PAIR_CELLS, 0)
+    before = np.where(history < 0, 0, np.maximum(counts[np.maximum(history, 0)] - own[2], 0))
+    together = np.minimum(together, before)
+    return -np.log2((together + PRIOR * single) / (before + PRIOR))
 
 
 def own_counts(cell: np.ndarray, text: np.ndarray) -> np.ndarray:
