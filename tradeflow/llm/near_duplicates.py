@@ -29,6 +29,8 @@ from tradeflow.session import materialize
 BYTES, ORDERS = 64, 16
 #: Candidates on each side in an order, and the least common beginning.
 NEIGHBOURS, BEGINNING = 16, 3
+#: Similar candidates in one order after which the first search for a document ends.
+ENOUGH = 3
 #: Bytes that must agree before full sets are compared. At a similarity of 0.8, 51 agree on average; fewer than 36 once in 100,000 pairs.
 AGREEING = 36
 
@@ -95,22 +97,53 @@ def _sign(size: int):
     return sign
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates among signatures in sorted order; the last ones of a batch meet the first ones of the next."""
-    keys, nodes = np.zeros((0, BYTES), np.uint8), np.zeros((0, 16), np.uint8)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = np.concatenate([keys[-NEIGHBOURS:], W.text_buffer(batch.column("signature"))[0].reshape(-1, BYTES)])
-        nodes = np.concatenate([nodes[-NEIGHBOURS:], W.text_buffer(batch.column("node"))[0].reshape(-1, 16)])
-        old = len(keys) - batch.num_rows
-        for distance in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
-            later = np.arange(max(old, distance), len(keys))
-            later = later[(keys[later, :BEGINNING] == keys[later - distance, :BEGINNING]).all(axis=1)]
-            later = later[(keys[later] == keys[later - distance]).sum(axis=1) >= AGREEING]
-            if len(later):
-                ends = np.arange(len(later) + 1) * 16
-                yield pa.RecordBatch.from_arrays([binary_array(nodes[x].ravel(), ends) for x in (later, later - distance)], ["a", "b"])
+def _neighbours(enough: int):
+    """Candidates among signatures in sorted order, nearest first, with another label; `enough` similar ones end a search.
+
+    The last rows of a batch meet the first ones of the next.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, nodes, labels = np.zeros((0, BYTES), np.uint8), np.zeros((0, 16), np.uint8), np.zeros((0, 16), np.uint8)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, nodes, labels = (
+                np.concatenate([before[-NEIGHBOURS:], W.text_buffer(batch.column(name))[0].reshape(-1, before.shape[1])])
+                for before, name in ((keys, "signature"), (nodes, "node"), (labels, "label"))
+            )
+            old = len(keys) - batch.num_rows
+            found = np.zeros(len(keys), np.int64)
+            for distance in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
+                later = np.arange(max(old, distance), len(keys))
+                later = later[(found[later] < enough) & (keys[later, :BEGINNING] == keys[later - distance, :BEGINNING]).all(axis=1)]
+                later = later[(keys[later] == keys[later - distance]).sum(axis=1) >= AGREEING]
+                later = later[(labels[later] != labels[later - distance]).any(axis=1)]
+                found[later] += 1
+                if len(later):
+                    ends = np.arange(len(later) + 1) * 16
+                    yield pa.RecordBatch.from_arrays([binary_array(nodes[x].ravel(), ends) for x in (later, later - distance)], ["a", "b"])
+
+    return search
+
+
+def _candidates(nodes: DataFrame, enough: int) -> DataFrame:
+    """Pairs of nodes that are neighbours in some sorted order of their signatures; columns node, label, signature."""
+    step = BYTES // ORDERS
+    turned = [
+        F.struct(F.lit(i).alias("order"), F.concat(F.expr(f"substring(signature, {i * step + 1})"), F.expr(f"substring(signature, 1, {i * step})")).alias("signature"))
+        for i in range(ORDERS)
+    ]
+    return (
+        nodes.select("node", "label", F.explode(F.array(*turned)).alias("turn"))
+        .select("turn.order", "turn.signature", "node", "label")
+        .repartitionByRange("order", "signature", "node")
+        .sortWithinPartitions("order", "signature", "node")
+        .select("signature", "node", "label")
+        .mapInArrow(_neighbours(enough), "a binary, b binary")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def _overlap(percent: int):
@@ -143,20 +176,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     signed = materialize(rows.mapInArrow(_sign(shingle), f"key {kind}, digest binary, n_shingles long, node binary, signature binary"))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("signature").alias("signature"), F.min("digest").alias("digest"), F.min("key").alias("least"))
-    turned = [
-        F.struct(F.lit(i).alias("order"), F.concat(F.expr(f"substring(signature, {i * BYTES // ORDERS + 1})"), F.expr(f"substring(signature, 1, {i * BYTES // ORDERS})")).alias("signature"))
-        for i in range(ORDERS)
-    ]
-    forest = nodes.select("node", F.explode(F.array(*turned)).alias("turn")).select("turn.order", "turn.signature", "node")
-    pairs = (
-        forest.repartitionByRange("order", "signature", "node")
-        .sortWithinPartitions("order", "signature", "node")
-        .select("signature", "node")
-        .mapInArrow(_neighbours, "a binary, b binary")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
-    pairs = materialize(pairs)
+    pairs = materialize(_candidates(nodes.withColumn("label", F.col("node")), ENOUGH))
 
     # full sets of the documents in question, one text for each set
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
@@ -170,12 +190,21 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                 yield pa.RecordBatch.from_arrays([block.column("node"), binary_array(shingles.view(np.uint8), first * 8)], ["node", "shingles"])
 
     sets = materialize(texts.mapInArrow(full_sets, "node binary, shingles binary"))
-    links = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-        .select("a", "b", "one", "other")
-        .mapInArrow(_overlap(percent), "a binary, b binary")
-    )
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+            .select("a", "b", "one", "other")
+            .mapInArrow(_overlap(percent), "a binary, b binary")
+        )
+
+    links = materialize(confirmed(pairs))
+    # Documents with enough candidates may have stopped early: they look again, now only for documents of other groups.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    crowded = nodes.join(ends.groupBy("node").count().where(F.col("count") >= ENOUGH), "node", "left_semi").select("node", "signature")
+    labelled = crowded.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("component", "node"))
+    links = links.union(confirmed(_candidates(labelled, NEIGHBOURS)))
     groups = nodes.select("node", "least").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("least").alias("smallest"))
     named = groups.join(smallest, "component").select("node", "smallest")
