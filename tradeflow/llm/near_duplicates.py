@@ -30,7 +30,7 @@ BYTES, ORDERS = 64, 16
 #: Candidates on each side in an order, and the least common beginning.
 NEIGHBOURS, BEGINNING = 16, 3
 #: Similar candidates in one order after which the first search for a document ends.
-ENOUGH = 3
+ENOUGH = 2
 #: Bytes that must agree before full sets are compared. At a similarity of 0.8, 51 agree on average; fewer than 36 once in 100,000 pairs.
 AGREEING = 36
 
@@ -203,9 +203,16 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     # Documents with enough candidates may have stopped early: they look again, now only for documents of other groups.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     crowded = nodes.join(ends.groupBy("node").count().where(F.col("count") >= ENOUGH), "node", "left_semi").select("node", "signature")
-    labelled = crowded.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("component", "node"))
-    links = links.union(confirmed(_candidates(labelled, NEIGHBOURS)))
-    groups = nodes.select("node", "least").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    components = materialize(connected_components(links))
+    labelled = crowded.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    more = materialize(confirmed(_candidates(labelled, NEIGHBOURS)))
+    groups = nodes.select("node", "least").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if not more.isEmpty():
+        # links between groups: join the groups, not their members
+        named = groups.select("node", "component")
+        between = more.join(named.toDF("a", "one"), "a").join(named.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
+        joined = connected_components(between).toDF("component", "whole")
+        groups = groups.join(joined, "component", "left").select("node", "least", F.coalesce("whole", "component").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("least").alias("smallest"))
     named = groups.join(smallest, "component").select("node", "smallest")
     return (
