@@ -142,3 +142,16 @@ def test_provisioning_keeps_rows_unless_replacing(spark, tmp_path):
     wh.provision(replace=True)
     assert wh.read("regions").count() == 0
     assert spark.table(f"{wh.database}.regions").count() == 0
+
+
+def test_mean_volume_is_rounded_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tradeflow.operators.reporting import volume_metrics
+
+    # made up: 1,001 tiny trades whose mean lies just below half of the last place, and larger groups
+    groups = {"a": [Decimal("0.00001")] * 500 + [Decimal(0)] * 501, "b": [Decimal("123456789012345.67891")] * 3 + [Decimal("0.00002")], "c": [Decimal("0.00001"), Decimal(0)]}
+    rows = [(s, "r", v) for s, volumes in groups.items() for v in volumes]
+    trades = spark.createDataFrame(rows, "security_id string, region_id string, trade_volume decimal(20,5)").selectExpr("*", "timestamp'2025-01-06 12:00:00' AS transaction_date")
+    got = {r.security_id: r.average_trade_volume for r in volume_metrics(trades).collect()}
+    assert got == {s: (sum(v) / len(v)).quantize(Decimal("0.00001"), ROUND_HALF_UP) for s, v in groups.items()}

@@ -222,3 +222,16 @@ def test_backfill_twice_gives_the_same_table(spark, tmp_path):
     assert sorted(map(tuple, wh.read("transactions").collect())) == first
     assert first == sorted(map(tuple, records.clean_trades(msgs).collect()))
     assert spark.read.parquet(wh.path("quarantine")).count() == msgs.count() - len(first)
+
+
+def test_streaming_jobs_read_tables_of_several_files(spark, tmp_path):
+    from conftest import data_dir
+    from tradeflow.plans import feed, streams
+
+    folder = str(tmp_path / "tables")
+    for name, files in (("trade_messages", 3), ("consumer_lag", 2), ("regions", 1)):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    assert streams.load_trades_to_warehouse(spark, folder).count() == feed.clean_trades(spark, folder).count() > 0
+    assert streams.archive_raw_messages(spark, folder).count() == spark.read.parquet(f"{folder}/trade_messages.parquet").count()
+    one_file = streams.consumer_lag_alerts_streaming(spark, data_dir("sf0.001"))
+    assert sorted(map(str, streams.consumer_lag_alerts_streaming(spark, folder).collect())) == sorted(map(str, one_file.collect()))

@@ -57,9 +57,8 @@ def price_bars(trades: DataFrame) -> DataFrame:
 def volume_metrics(trades: DataFrame) -> DataFrame:
     """Average, maximum and sample deviation of volume per security, region and day.
 
-    The mean is exact: the decimal sum is divided with 11 extra digits of scale
-    before rounding half-up to 5 places, so no double rounding can occur for any
-    group smaller than 10^11 trades.
+    The mean is exact, rounded half-up to 5 places once: the sum is counted in units
+    of the last place and divided with a remainder.
     """
     grouped = (
         trades.filter(F.col("security_id").isNotNull())
@@ -71,7 +70,11 @@ def volume_metrics(trades: DataFrame) -> DataFrame:
             F.stddev_samp(F.col("trade_volume").cast("double")).alias("trade_volume_std_dev"),
         )
     )
-    mean = F.round(F.col("_sum") / F.col("trades").cast("decimal(10,0)"), 5).cast(DEC_SQL)
+    units = F.abs(F.col("_sum") * 100_000).cast("decimal(33,0)")
+    count = F.col("trades").cast("decimal(20,0)")
+    rest = units % count
+    rounded = ((units - rest) / count).cast("decimal(30,0)") + F.when(2 * rest >= count, 1).otherwise(0)
+    mean = (F.signum(F.col("_sum")).cast("decimal(1,0)") * rounded.cast("decimal(25,0)") / 100_000).cast(DEC_SQL)
     return grouped.select(
         "security_id",
         "region_id",
