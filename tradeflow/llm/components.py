@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradeflow.session import materialize
 
 
+#: Links read by one task of a round; fewer, fuller tasks leave fewer small files behind.
+LINKS_PER_TASK = 10_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Return node and component, the smallest node reachable, for every node in links (a, b).
 
@@ -15,20 +19,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours (and itself) too, until the links form stars. Each round is written to the
     shared checkpoint folder; nothing but a count comes to the driver.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = materialize(edges), None
+    edges, before = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _pairs(edges, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(smallest, "a")
-        edges = materialize(
-            smaller.select("a", F.col("least").alias("b")).union(smaller.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct()
-        )
+        edges, state = _written(_pairs(larger.join(smallest, "a"), ("a", "least"), ("b", "least")))
         # stars don't change any more once their sums of hashes don't
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    return _pairs(edges, ("a", "b"), ("b", "b")).distinct().toDF("node", "component")
+
+
+def _pairs(rows: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """Several links (a, b) from each row."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends))))
+
+
+def _written(links: DataFrame) -> tuple[DataFrame, Row]:
+    """Distinct links between different nodes, written once, with their count and the sum of their hashes."""
+    edges = materialize(links.where("a <> b").distinct())
+    state = edges.agg(F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return edges.coalesce(1 + state.links // LINKS_PER_TASK), state
