@@ -169,3 +169,11 @@ def test_amended_price_bars_follow_current_versions(spark):
     assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, expected.collect()))
     original = reporting.price_bars(records.clean_trades(read_messages(spark, folder)))
     assert sorted(map(tuple, bars.collect())) != sorted(map(tuple, original.collect()))
+
+
+def test_amended_values_are_rounded_once(spark):
+    cases = [("0.33333", "0.00150"), ("-7.12345", "3.99999"), ("0.00499", "1.00200"), ("99999999.99999", "1234567.12345"), ("-0.00500", "0.00100"), (None, "1")]
+    rows = spark.createDataFrame([(v and D(v), D(p)) for v, p in cases], "v decimal(20,5), p decimal(20,5)")
+    got = [r[0] for r in rows.select(bitemporal.exact_product(F.col("v"), F.col("p"))).collect()]
+    with decimal.localcontext(prec=60):
+        assert got == [v and (D(v) * D(p)).quantize(D("0.00001"), decimal.ROUND_HALF_UP) for v, p in cases]

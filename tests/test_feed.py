@@ -127,3 +127,16 @@ def test_generic_deduplicate_keeps_the_earliest_row(spark):
     out = records.deduplicate(valid, ["transaction_id"])
     assert out.columns == valid.columns and out.count() == 2
     assert out.filter(F.col("transaction_id") == tid).first()["price_per_unit"] == decimal.Decimal("1.00000")
+
+
+def test_copies_of_one_trade_spread_over_all_tasks(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        copies = records.classify_messages(messages(spark, [line(tid="t1")] * 400 + [""] * 400))
+        sizes = [r["count"] for r in copies.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert {r["outcome"]: r["count"] for r in copies.groupBy("outcome").count().collect()}["loaded"] == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(sizes) == 8 and max(sizes) < 200

@@ -20,7 +20,7 @@ def feed_parts(spark):
     """Three deliveries of made-up messages: re-sends inside and across deliveries, and junk."""
     a = [line(tid="t1"), line(tid="t2", reg="r2"), line(tid="t1"), "", None]
     b = [line(tid="t3", when="2025-03-04 11:00:00"), line(tid="t2", reg="r2", price="9.00000"), line(tid="t4", when="junk")]
-    c = [line(tid="t5", when="2025-03-02 09:00:00"), line(tid="T3 ", when="2025-03-04 11:00:00")]
+    c = [line(tid="t5", when="2025-03-02 09:00:00"), line(tid="T3 ", when="2025-03-04 11:00:00"), line(tid="t1", when="2025-03-09 10:00:00")]
     base = dt.datetime(2025, 3, 5)
     return [messages(spark, p, start=base + dt.timedelta(hours=i)).withColumn("offset", F.col("offset") + 100 * i)
             for i, p in enumerate([a, b, c])]
@@ -235,3 +235,27 @@ def test_streaming_jobs_read_tables_of_several_files(spark, tmp_path):
     assert streams.archive_raw_messages(spark, folder).count() == spark.read.parquet(f"{folder}/trade_messages.parquet").count()
     one_file = streams.consumer_lag_alerts_streaming(spark, data_dir("sf0.001"))
     assert sorted(map(str, streams.consumer_lag_alerts_streaming(spark, folder).collect())) == sorted(map(str, one_file.collect()))
+
+
+def test_a_damaged_table_is_not_taken_for_a_missing_one(spark, tmp_path):
+    import pytest
+
+    wh = Warehouse(spark, str(tmp_path))
+    assert wh.read("regions").count() == 0
+    os.makedirs(wh.path("regions"))
+    with open(os.path.join(wh.path("regions"), "part-0.parquet"), "w") as broken:
+        broken.write("made up for the test: no table")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        wh.read("regions").count()
+
+
+def test_later_loads_know_a_trade_by_its_id_alone(spark, tmp_path):
+    from tradeflow.plans.warehouse import load_and_refresh
+
+    regions = spark.createDataFrame(REGIONS, "region_id string, region_name string, country string")
+    wh = Warehouse(spark, str(tmp_path))
+    parts = feed_parts(spark)
+    for batch in (0, 1, 2, 2):  # the last load is repeated
+        load_and_refresh(wh, parts[batch], regions, batch)
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert sorted(map(tuple, wh.read("transactions").collect())) == sorted(map(tuple, records.clean_trades(everything).collect()))

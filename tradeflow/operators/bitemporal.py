@@ -26,6 +26,17 @@ def initial_versions(trades: DataFrame) -> DataFrame:
     ).select(*VERSION_COLUMNS)
 
 
+def exact_product(volume: Column, price: Column) -> Column:
+    """Volume times price, rounded half-up once; NULL when it doesn't fit.
+
+    The full product has more digits than a decimal holds, so whole units and the
+    rest of the volume are multiplied apart.
+    """
+    whole = F.floor(volume)
+    rest = (volume - whole).cast("decimal(6,5)")
+    return ((whole * price).try_cast("decimal(27,5)") + rest * price).try_cast(DEC_SQL)
+
+
 def apply_amendments(versions: DataFrame, amendments: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Apply updates and deletes as new versions; already-applied amendments change nothing.
 
@@ -48,7 +59,9 @@ def apply_amendments(versions: DataFrame, amendments: DataFrame, carry: list[str
         canonical_trade_type("trade_type").alias("_side"),
     )
     by_id = Window.partitionBy("transaction_id")
-    latest = versions.withColumn("_last", F.max("version").over(by_id)).filter(
+    # few trades are amended: only their versions are compared
+    amended = versions.join(am.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    latest = amended.withColumn("_last", F.max("version").over(by_id)).filter(
         F.col("version") == F.col("_last")
     ).drop("_last")
     cand = latest.join(am, "transaction_id", "inner")
@@ -78,7 +91,7 @@ def apply_amendments(versions: DataFrame, amendments: DataFrame, carry: list[str
         "security_id",
         "region_id",
         F.col("_vol").alias("trade_volume"),
-        (F.col("_vol") * F.col("_price")).try_cast(DEC_SQL).alias("trade_value"),
+        exact_product(F.col("_vol"), F.col("_price")).alias("trade_value"),
         "security_type",
         F.col("_side").alias("trade_type"),
         F.col("_price").alias("price_per_unit"),

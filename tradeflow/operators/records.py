@@ -198,28 +198,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its ingest outcome: ``loaded`` or the first reject reason.
 
     A valid message is a ``duplicate`` when an earlier copy of its trade id was
-    kept. The kept copy per id comes from a partially aggregated ``min``;
-    joining it back is an equi-join on the id, which adaptive execution splits
-    when one id has very many copies.
+    kept. The kept copy per id comes from a partially aggregated ``min`` and is
+    joined back by its place in the feed, so the copies of one id, or messages
+    without an id, spread over all tasks however many there are.
     """
     parsed = parsed_messages(messages)
     valid = F.col("reason").isNull()
-    kept = earliest_per_key(parsed, ["transaction_id"], DELIVERY_ORDER, [], where=valid).select(
-        "transaction_id", *[F.col(c).alias(f"kept_{c}") for c in DELIVERY_ORDER]
-    )
-    is_kept = (
-        (F.col("partition") == F.col("kept_partition"))
-        & (F.col("offset") == F.col("kept_offset"))
-        & (F.col("topic") == F.col("kept_topic"))
-    )
-    outcome = F.when(~valid, F.col("reason")).when(F.coalesce(is_kept, F.lit(False)), F.lit("loaded")).otherwise(
-        F.lit("duplicate")
-    )
+    place = ["transaction_id", *MESSAGE_KEY]
+    kept = earliest_per_key(parsed, ["transaction_id"], DELIVERY_ORDER, [], where=valid).select(*place, F.lit(True).alias("_kept"))
+    outcome = F.when(~valid, F.col("reason")).when(F.col("_kept"), F.lit("loaded")).otherwise(F.lit("duplicate"))
     return (
-        parsed.join(kept, "transaction_id", "left")
+        parsed.join(kept, place, "left")
         .withColumn("outcome", outcome)
         .withColumn("reason", F.when(F.col("outcome") != "loaded", F.col("outcome")))
-        .drop(*[f"kept_{c}" for c in DELIVERY_ORDER])
+        .drop("_kept")
     )
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tradeflow.functions import utc_date
 from tradeflow.operators.bitemporal import restate
 from tradeflow.schemas import WAREHOUSE_TABLES
 from tradeflow.session import materialize
+from tradeflow.sources.tables import read_written
 
 # Physical partition columns; ``trade_date`` and ``ingest_batch`` are storage
 # columns of ``transactions`` and are dropped on read.
@@ -92,9 +92,8 @@ class Warehouse:
         Storage-only columns are dropped unless ``keep_storage`` is set.
         """
         schema = WAREHOUSE_TABLES[table]
-        try:
-            df = self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        df = read_written(self.spark, self.path(table))
+        if df is None:
             empty = self.spark.createDataFrame([], schema)
             if keep_storage and table == "transactions":
                 empty = empty.withColumn("trade_date", F.lit(None).cast("date")).withColumn(
@@ -106,10 +105,7 @@ class Warehouse:
         return df.select(*declared, *extra)
 
     def read_raw(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+        return read_written(self.spark, self.path(table))
 
     # ---- writes ---------------------------------------------------------
     def _with_storage_columns(self, table: str, df: DataFrame, batch: int | None) -> DataFrame:

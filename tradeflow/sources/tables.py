@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def read_written(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """A Parquet table that a job writes; None before its first rows. Any other trouble raises."""
+    try:
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan of fewer splits than task slots over all slots.
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradeflow.operators.monitoring import ALERT_COLUMNS, SERIES, SLOT_SECONDS
+from tradeflow.sources.tables import read_written
 
 US = 1_000_000
 
@@ -168,9 +169,8 @@ def start_lag_alerts(samples: DataFrame, alerts_path: str, checkpoint: str, trig
 
 def read_alerts(spark, alerts_path: str) -> DataFrame:
     """The alert table: the latest row of each episode, retracted ones removed."""
-    try:
-        log = spark.read.parquet(alerts_path)
-    except Exception:
+    log = read_written(spark, alerts_path)
+    if log is None:
         return spark.createDataFrame([], ", ".join(
             ["consumer_group string", "topic string", "partition int", "episode_start timestamp",
              "fired_at timestamp", "episode_end timestamp", "peak_lag bigint", "severity string"]))
