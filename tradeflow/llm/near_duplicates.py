@@ -4,9 +4,12 @@ A document is the set of its runs of `shingle` words. Its signature is one byte
 64 random orders of all shingles; two documents agree in a byte about as often as their sets
 overlap. Signatures are sorted several times, each time beginning at another byte. In a
 sorted order the documents around one are those that share the longest beginning with it, so
-the nearest ones are its candidates: a short common beginning is enough where documents are
-sparse, a longer one is needed where they are dense. Candidates whose signatures agree
-enough are compared on their full sets.
+the nearest ones are its candidates. Candidates whose signatures agree enough are compared on
+their full sets. This finds most groups, also large ones, with few comparisons.
+
+Where more documents share a beginning than are looked at, links can be missing between the
+groups found so. All documents with a common beginning are then compared, but for those of
+one group.
 
 Documents with equal sets are one node from the start, however many there are.
 """
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import words as W
 from tradeflow.llm.components import connected_components
+from tradeflow.llm.crowds import bitmap, crowd_links, marked
 from tradeflow.llm.repeats import binary_array, run_hashes
 from tradeflow.session import materialize
 
@@ -29,10 +33,12 @@ from tradeflow.session import materialize
 BYTES, ORDERS = 64, 16
 #: Candidates on each side in an order, and the least common beginning.
 NEIGHBOURS, BEGINNING = 16, 3
-#: Similar candidates in one order after which the first search for a document ends.
+#: Similar candidates in one order after which the search for a document ends.
 ENOUGH = 2
 #: Bytes that must agree before full sets are compared. At a similarity of 0.8, 51 agree on average; fewer than 36 once in 100,000 pairs.
 AGREEING = 36
+#: Bits that tell which texts are asked for, before they are shuffled; when most are set, more texts travel.
+ASKED_BITS = 1 << 27
 
 _WORDS = W.byte_classes(W.BLANKS, lower=True)
 _RANDOM = np.random.Generator(np.random.PCG64(64))
@@ -97,50 +103,42 @@ def _sign(size: int):
     return sign
 
 
-def _neighbours(enough: int):
-    """Candidates among signatures in sorted order, nearest first, with another label; `enough` similar ones end a search.
-
-    The last rows of a batch meet the first ones of the next.
-    """
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, labels = np.zeros((0, BYTES), np.uint8), np.zeros((0, 16), np.uint8), np.zeros((0, 16), np.uint8)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys, nodes, labels = (
-                np.concatenate([before[-NEIGHBOURS:], W.text_buffer(batch.column(name))[0].reshape(-1, before.shape[1])])
-                for before, name in ((keys, "signature"), (nodes, "node"), (labels, "label"))
-            )
-            old = len(keys) - batch.num_rows
-            found = np.zeros(len(keys), np.int64)
-            for distance in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
-                later = np.arange(max(old, distance), len(keys))
-                later = later[(found[later] < enough) & (keys[later, :BEGINNING] == keys[later - distance, :BEGINNING]).all(axis=1)]
-                later = later[(keys[later] == keys[later - distance]).sum(axis=1) >= AGREEING]
-                later = later[(labels[later] != labels[later - distance]).any(axis=1)]
-                found[later] += 1
-                if len(later):
-                    ends = np.arange(len(later) + 1) * 16
-                    yield pa.RecordBatch.from_arrays([binary_array(nodes[x].ravel(), ends) for x in (later, later - distance)], ["a", "b"])
-
-    return search
-
-
-def _candidates(nodes: DataFrame, enough: int) -> DataFrame:
-    """Pairs of nodes that are neighbours in some sorted order of their signatures; columns node, label, signature."""
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates among signatures in sorted order, nearest first; the last rows of a batch meet the first ones of the next."""
+    keys, nodes = np.zeros((0, BYTES), np.uint8), np.zeros((0, 16), np.uint8)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, nodes = (
+            np.concatenate([before[-NEIGHBOURS:], W.text_buffer(batch.column(name))[0].reshape(-1, before.shape[1])])
+            for before, name in ((keys, "signature"), (nodes, "node"))
+        )
+        old = len(keys) - batch.num_rows
+        found = np.zeros(len(keys), np.int64)
+        for distance in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
+            later = np.arange(max(old, distance), len(keys))
+            later = later[(found[later] < ENOUGH) & (keys[later, :BEGINNING] == keys[later - distance, :BEGINNING]).all(axis=1)]
+            later = later[(keys[later] == keys[later - distance]).sum(axis=1) >= AGREEING]
+            found[later] += 1
+            if len(later):
+                ends = np.arange(len(later) + 1) * 16
+                yield pa.RecordBatch.from_arrays([binary_array(nodes[x].ravel(), ends) for x in (later, later - distance)], ["a", "b"])
+
+
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes that are neighbours in some sorted order of their signatures."""
     step = BYTES // ORDERS
     turned = [
         F.struct(F.lit(i).alias("order"), F.concat(F.expr(f"substring(signature, {i * step + 1})"), F.expr(f"substring(signature, 1, {i * step})")).alias("signature"))
         for i in range(ORDERS)
     ]
     return (
-        nodes.select("node", "label", F.explode(F.array(*turned)).alias("turn"))
-        .select("turn.order", "turn.signature", "node", "label")
+        nodes.select("node", F.explode(F.array(*turned)).alias("turn"))
+        .select("turn.order", "turn.signature", "node")
         .repartitionByRange("order", "signature", "node")
         .sortWithinPartitions("order", "signature", "node")
-        .select("signature", "node", "label")
-        .mapInArrow(_neighbours(enough), "a binary, b binary")
+        .select("signature", "node")
+        .mapInArrow(_neighbours, "a binary, b binary")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
@@ -176,12 +174,6 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     signed = materialize(rows.mapInArrow(_sign(shingle), f"key {kind}, digest binary, n_shingles long, node binary, signature binary"))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("signature").alias("signature"), F.min("digest").alias("digest"), F.min("key").alias("least"))
-    pairs = materialize(_candidates(nodes.withColumn("label", F.col("node")), ENOUGH))
-
-    # full sets of the documents in question, one text for each set
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = nodes.join(asked, "node", "left_semi").select("node", "digest")
-    texts = rows.select("digest", "text").join(wanted, "digest").select("node", "text").dropDuplicates(["node"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,23 +181,30 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                 shingles, first = shingle_sets(block.column("text"), shingle)
                 yield pa.RecordBatch.from_arrays([block.column("node"), binary_array(shingles.view(np.uint8), first * 8)], ["node", "shingles"])
 
-    sets = materialize(texts.mapInArrow(full_sets, "node binary, shingles binary"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-            .select("a", "b", "one", "other")
-            .mapInArrow(_overlap(percent), "a binary, b binary")
-        )
-
-    links = materialize(confirmed(pairs))
-    # Documents with enough candidates may have stopped early: they look again, now only for documents of other groups.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    crowded = nodes.join(ends.groupBy("node").count().where(F.col("count") >= ENOUGH), "node", "left_semi").select("node", "signature")
+    def sets_of(asked: DataFrame) -> DataFrame:
+        """The full sets of some nodes, made from one text for each."""
+        wanted = materialize(nodes.join(asked.distinct(), "node", "left_semi").select("node", "digest"))
+        mark = F.xxhash64("digest").bitwiseAND(F.lit(ASKED_BITS - 1)).alias("mark")
+        bits = docs.sparkSession.sparkContext.broadcast(bitmap(wanted.select(mark), ASKED_BITS))
+
+        def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select(["digest", "text"]).filter(pa.array(marked(bits.value, batch.column("mark").to_numpy())))
+
+        texts = rows.select("digest", "text", mark).mapInArrow(some, "digest binary, text string").join(wanted, "digest").select("node", "text").dropDuplicates(["node"])
+        return texts.mapInArrow(full_sets, "node binary, shingles binary")
+
+    pairs = materialize(_candidates(nodes))
+    sets = materialize(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+    links = materialize(
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+        .select("a", "b", "one", "other")
+        .mapInArrow(_overlap(percent), "a binary, b binary")
+    )
     components = materialize(connected_components(links))
-    labelled = crowded.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    more = materialize(confirmed(_candidates(labelled, NEIGHBOURS)))
+    labelled = nodes.select("node", "signature").join(components, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("label"))
+    more = materialize(crowd_links(labelled, sets_of, percent, BYTES, ORDERS, BEGINNING, AGREEING))
     groups = nodes.select("node", "least").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     if not more.isEmpty():
         # links between groups: join the groups, not their members
