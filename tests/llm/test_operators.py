@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
 from tradeflow.llm.language_model import score_documents
-from tradeflow.llm.licenses import find_licenses
+from tradeflow.llm.licenses import TEMPLATES, find_licenses
 from tradeflow.llm.near_duplicates import group_near_duplicates
 from tradeflow.llm.packing import differencing, pack_documents
 from tradeflow.llm.passages import remove_repeated_passages
@@ -217,6 +217,28 @@ def test_licenses(spark, docs):
     assert find_licenses(docs).count() == len(ODD)
 
 
+def test_standard_license_texts(spark):
+    """Standard file headers and full texts, with names filled in, between lines of code."""
+    header = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with this program.  If not, see <http://www.gnu.org/licenses/>. */"""
+    texts = {"GPL-3.0": [header, header.replace("This program", "Some Tool")]}
+    for name, notices in TEMPLATES.items():
+        texts.setdefault(name, []).extend(notice.replace("copyright holder nor", "Some Company Inc. nor") for notice in notices)
+    rows = [(name, f"int a = 1;\nCopyright 2020 Some Company\n{text}\n\nint main(void) {{ return a; }}") for name, own in texts.items() for text in own]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licenses) for r in found if r.licenses != [r.doc_id]] == []
+
+
 def test_language_model_tells_held_out_labels_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))

@@ -11,6 +11,7 @@ these sizes rule templates out before any pairs are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tradeflow.llm import words as W
 from tradeflow.llm.repeats import run_hashes
 
-#: Notices as projects print them, by the licence's SPDX name.
-TEMPLATES = {
+#: Short notices as projects print them, by the licence's SPDX name.
+NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -37,6 +38,21 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
 
+#: Foreign pairs in a row that a stretch can hold: a few in a short notice, more where a long text has names filled in.
+GAP, LONG_GAP, LONG = 2, 7, 60
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    """The short notices with the full texts and standard file headers in license_texts."""
+    out = dict(NOTICES)
+    for file in sorted(files("tradeflow.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt").removesuffix(".header")
+        out[name] = (*out.get(name, ()), file.read_text(encoding="utf-8"))
+    return out
+
+
+TEMPLATES = _templates()
+
 _WORDS = W.byte_classes(W.NOT_ALPHANUMERIC, lower=True)
 
 
@@ -44,7 +60,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     """Return key, licenses and scores, one row for each row of `docs`.
 
     licenses lists the names of all notices found, sorted, and scores the best coefficient
-    of each. Where several templates fit one stretch, the best one counts. NULL and empty
+    of each. Where several templates fit one stretch, the one with most pairs in it counts. NULL and empty
     texts have none. Keys can be NULL or repeat; other columns are ignored.
     """
     names = [name for name, notices in templates.items() for _ in notices]
@@ -52,12 +68,19 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     pairs = run_hashes(words.hash, 2)
     sets = [np.unique(pairs[a : b - 1]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
 
-    def stretches(pairs: np.ndarray, own: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, first and last pair of each stretch in which the pairs of a template follow closely."""
-        hits = np.flatnonzero(np.isin(pairs, own))
+    vocabulary = np.unique(np.concatenate(sets))
+    # which pairs each template has; the last column stands for all other pairs
+    has = np.array([np.append(np.isin(vocabulary, own), False) for own in sets])
+
+    def stretches(template: int, codes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, first and last pair of each stretch, long enough, in which the pairs of a template follow closely."""
+        hits = np.flatnonzero(has[template][codes])
         if len(hits):
-            cut = np.flatnonzero((np.diff(hits) > 3) | (np.diff(text_of[hits]) != 0))
-            yield from zip(text_of[hits[np.append(0, cut + 1)]].tolist(), hits[np.append(0, cut + 1)].tolist(), hits[np.append(cut, len(hits) - 1)].tolist(), strict=True)
+            n = len(sets[template])
+            cut = np.flatnonzero((np.diff(hits) > 1 + (LONG_GAP if n >= LONG else GAP)) | (np.diff(text_of[hits]) != 0))
+            begin, last = hits[np.append(0, cut + 1)], hits[np.append(cut, len(hits) - 1)]
+            enough = last - begin + 1 >= dice / (2 - dice) * n
+            yield from zip(text_of[begin[enough]].tolist(), begin[enough].tolist(), last[enough].tolist(), strict=True)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,26 +90,23 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
                 # pairs that reach into the next text are none
                 inside = np.flatnonzero(text_of[1:] == text_of[:-1])
                 pairs, text_of = pairs[inside], text_of[inside]
-                found: list[list[tuple[float, int, int, str]]] = [[] for _ in range(block.num_rows)]
-                known = np.flatnonzero(np.isin(pairs, np.concatenate(sets)))
-                near = np.unique((known[:, None] + np.arange(-3, 4)).clip(0, max(len(pairs) - 1, 0)))
-                some, some_text = pairs[near], text_of[near]
-                for name, own in zip(names, sets, strict=True):
-                    for doc, begin, last in stretches(some, own, some_text):
-                        n = last - begin + 1
-                        if n < dice / (2 - dice) * len(own):
-                            continue
-                        here = np.unique(some[begin : last + 1])
+                codes = np.searchsorted(vocabulary, pairs).clip(0, len(vocabulary) - 1)
+                codes[vocabulary[codes] != pairs] = len(vocabulary)
+                found: list[list[tuple[int, float, int, int, str]]] = [[] for _ in range(block.num_rows)]
+                for template, (name, own) in enumerate(zip(names, sets, strict=True)):
+                    for doc, begin, last in stretches(template, codes, text_of):
+                        here = np.unique(pairs[begin : last + 1])
                         if len(here) > (2 - dice) / dice * len(own):
                             continue
-                        score = 2 * len(np.intersect1d(here, own, assume_unique=True)) / (len(here) + len(own))
+                        both = len(np.intersect1d(here, own, assume_unique=True))
+                        score = 2 * both / (len(here) + len(own))
                         if score >= dice:
-                            found[doc].append((score, begin, last, name))
+                            found[doc].append((both, score, begin, last, name))
                 best: list[dict[str, float]] = []
                 for own_found in found:
                     taken: list[tuple[int, int]] = []
                     kept: dict[str, float] = {}
-                    for score, begin, last, name in sorted(own_found, key=lambda x: (-x[0], x[3], x[1])):
+                    for _, score, begin, last, name in sorted(own_found, key=lambda x: (-x[0], -x[1], x[4], x[2])):
                         if all(last < a or begin > b for a, b in taken):
                             taken.append((begin, last))
                             kept[name] = max(score, kept.get(name, 0.0))
