@@ -19,13 +19,19 @@ from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.personal_data import mask_personal_data
 from tradeflow.llm.quality import judge_quality
 from tradeflow.llm.queries import ranks_path
-from tradeflow.session import work_dir
+from tradeflow.session import materialize, work_dir
 from tradeflow.sources.tables import table_path
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose keys are in `kept`; a document without a key can't be judged by it and stays."""
-    return docs.join(kept.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own for each row, written once so that it never changes; keys sort by doc_id, NULL last."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return rows.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col("_row").alias("row")))
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose keys are in `kept`, without the key."""
+    return rows.join(kept.select(F.col("_row.row").alias("_kept")), F.col("_row.row") == F.col("_kept"), "left_semi").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,13 +41,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word runs."""
-    return _only(docs, group_near_duplicates(docs).where("kept"))
+    rows = _keyed(docs)
+    return _only(rows, group_near_duplicates(rows, key="_row").where("kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return _only(docs, found.where("n_hit = 0"))
+    rows = _keyed(docs)
+    found = find_benchmark_passages(rows, spark.read.parquet(table_path(data_dir, "benchmark")), key="_row")
+    return _only(rows, found.where("n_hit = 0"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
