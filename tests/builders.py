@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tradeflow.schemas import MESSAGE_SCHEMA
 
+def data_dir(scale: str) -> str:
+    """The folder of input tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 T0 = dt.datetime(2025, 3, 3, 12, 0, 0)
 
 

@@ -13,10 +13,6 @@ import pandas as pd
 INPUTS = ["trade_messages", "securities", "regions", "trade_amendments", "consumer_lag"]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

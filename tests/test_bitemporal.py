@@ -3,7 +3,7 @@
 import datetime as dt
 import decimal
 
-from conftest import data_dir
+from builders import data_dir
 from pyspark.sql import functions as F
 
 from tradeflow.operators import bitemporal, records

@@ -2,7 +2,7 @@
 
 import pytest
 from compare import assert_same, duck
-from conftest import data_dir
+from builders import data_dir
 
 from tradeflow.plans import (
     analytics,

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_dir
+from builders import data_dir
 from pyspark.sql import functions as F
 
 from tradeflow.functions import timestamp_literal

@@ -119,7 +119,7 @@ def test_streaming_lag_alerts_equal_batch_with_late_samples(spark, tmp_path):
 
 
 def test_lag_alerts_do_not_depend_on_chunking(spark):
-    from conftest import data_dir
+    from builders import data_dir
     from tradeflow.sources.tables import read_consumer_lag
 
     samples = read_consumer_lag(spark, data_dir("sf0.01")).unionByName(lag_samples(spark))
@@ -169,7 +169,7 @@ def test_one_feed_into_several_sinks(spark, tmp_path):
 
 
 def test_weekly_deliveries_of_the_odd_feed_equal_the_batch_job(spark, tmp_path):
-    from conftest import data_dir
+    from builders import data_dir
     from tradeflow.sources.tables import read_messages
 
     msgs = read_messages(spark, data_dir("odd"))
@@ -207,7 +207,7 @@ def test_log_files_read_the_same_as_batch_and_stream(spark, tmp_path):
 
 
 def test_backfill_twice_gives_the_same_table(spark, tmp_path):
-    from conftest import data_dir
+    from builders import data_dir
     from tradeflow.plans.streams import rebuild_from_archive
     from tradeflow.sources.tables import read_messages
 
@@ -225,7 +225,7 @@ def test_backfill_twice_gives_the_same_table(spark, tmp_path):
 
 
 def test_streaming_jobs_read_tables_of_several_files(spark, tmp_path):
-    from conftest import data_dir
+    from builders import data_dir
     from tradeflow.plans import feed, streams
 
     folder = str(tmp_path / "tables")
