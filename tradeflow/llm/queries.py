@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
+from tradeflow.llm.filter_audit import audit_filters
 from tradeflow.llm.language_model import score_documents
 from tradeflow.llm.licenses import find_licenses
+from tradeflow.llm.link_weights import weigh_links
 from tradeflow.llm.near_duplicates import group_near_duplicates
+from tradeflow.llm.nearest_vectors import nearest_vectors
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.passages import remove_repeated_passages
 from tradeflow.llm.personal_data import CERTAIN, find_personal_data
 from tradeflow.llm.quality import judge_quality
 from tradeflow.llm.sharding import shard_rows
+from tradeflow.llm.token_alignment import align_tokens
+from tradeflow.session import work_dir
 from tradeflow.sources.tables import table_path
 
 
@@ -115,3 +120,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like the documents labelled good than like all others."""
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     return score_documents(_table(spark, data_dir, "documents"), good)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of the filters."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    found = nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    aligned = align_tokens(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = os.path.join(work_dir(spark, "aligned-tokens"), "documents")
+    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links", "times").write.parquet(stored)
+    weighed = weigh_links(spark.read.parquet(stored))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
