@@ -25,6 +25,8 @@ from tradeflow.session import materialize
 
 #: Bytes of a text that one task aligns at once, and neighbouring fragments merged by one task in a round.
 CHUNK, FAN_IN = 1 << 16, 16
+#: Bytes of short texts aligned at a time; ids and written groups take about fifty times as much.
+BLOCK_BYTES = 1 << 20
 
 #: What follows a token in the written groups: another of its side, the other side, another group, nothing.
 MARKS = [",", "|", ";", ""]
@@ -45,9 +47,20 @@ class Tokens:
     b: np.ndarray
     b_end: np.ndarray
 
+    def marks(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """The first byte at which a token ends, and for it and all later bytes whether one of each vocabulary does."""
+        base = min(self.a_end[0], self.b_end[0])
+        marks = np.zeros((2, max(self.a_end[-1], self.b_end[-1]) - base + 1), bool)
+        marks[0, self.a_end - base] = True
+        marks[1, self.b_end - base] = True
+        return base, *marks
+
     def ends(self) -> np.ndarray:
         """The bytes at which both vocabularies end a token."""
-        return np.intersect1d(self.a_end, self.b_end, assume_unique=True)
+        if not len(self.a) or not len(self.b):
+            return np.zeros(0, np.int64)
+        base, a, b = self.marks()
+        return base + np.flatnonzero(a & b)
 
     def between(self, after: int, upto: int) -> Tokens:
         """The tokens that end after one byte and up to another."""
@@ -61,10 +74,11 @@ class Tokens:
 NO_TOKENS = Tokens(*[np.zeros(0, np.int64)] * 4)
 
 
-def overlaps(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of overlapping tokens, as first id * 2^32 + second id, and the byte at which each overlap ends."""
-    end = np.union1d(tokens.a_end, tokens.b_end)
-    return (tokens.a[np.searchsorted(tokens.a_end, end)] << 32) + tokens.b[np.searchsorted(tokens.b_end, end)], end
+def overlaps(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both ids of each pair of overlapping tokens, and the byte at which the overlap ends. Both sides end at the same byte."""
+    base, a, b = tokens.marks()
+    end = np.flatnonzero(a | b)
+    return tokens.a[np.cumsum(a)[end] - a[end]], tokens.b[np.cumsum(b)[end] - b[end]], base + end
 
 
 def written(tokens: Tokens, ends: np.ndarray, last: np.ndarray, names: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
@@ -113,7 +127,8 @@ def whole_groups(tokens: Tokens, names: pa.Array) -> Fragment:
     ends = tokens.ends()
     if not len(ends):
         return Fragment(NO_TOKENS, ended=True)
-    links, times = np.unique(overlaps(tokens)[0], return_counts=True)
+    a, b, _ = overlaps(tokens)
+    links, times = np.unique((a << 32) + b, return_counts=True)
     text = written(tokens, ends, ends[-1:], names)[0].to_pybytes().decode()
     return Fragment(NO_TOKENS, NO_TOKENS, True, len(tokens.a), len(tokens.b), len(ends), [text], links, times)
 
@@ -157,14 +172,15 @@ def align(column: pa.Array, vocabularies: VocabularyPair, names: pa.Array) -> li
     data, place = written(tokens, ends, bounds[1:][np.diff(bounds) > 0], names)
     text_end = np.append(0, place)[np.append(0, np.cumsum(n_groups))]
     groups = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(text_end), data])
-    pair, end = overlaps(tokens)
-    order = np.lexsort((pair, np.searchsorted(bounds, end)))
+    a, b, end = overlaps(tokens)
     n_links = np.diff(np.searchsorted(end, bounds, side="right"))
-    pair, text = pair[order], np.repeat(np.arange(len(column)), n_links)
-    begins = np.flatnonzero(np.append(True, (np.diff(pair) != 0) | (np.diff(text) != 0)))
-    offsets = pa.array(np.searchsorted(text[begins], np.arange(len(column) + 1)).astype(np.int32))
+    first, second = map(len, vocabularies.length)
+    pair = np.sort((np.repeat(np.arange(len(column)), n_links) * first + a) * second + b)
+    begins = np.flatnonzero(np.append(True, np.diff(pair) != 0))
+    text, a, b = pair[begins] // (first * second), pair[begins] // second % first, pair[begins] % second
+    offsets = pa.array(np.searchsorted(text, np.arange(len(column) + 1)).astype(np.int32))
     times = np.diff(np.append(begins, len(pair))).astype(np.int32)
-    return [*map(pa.array, (n_a, n_b, n_groups, n_links)), groups.cast(pa.string()), *(pa.ListArray.from_arrays(offsets, x) for x in (pair[begins], times))]
+    return [*map(pa.array, (n_a, n_b, n_groups, n_links)), groups.cast(pa.string()), *(pa.ListArray.from_arrays(offsets, x) for x in ((a << 32) + b, times))]
 
 
 def _names(vocabularies: VocabularyPair) -> pa.Array:
@@ -179,7 +195,7 @@ def _align_texts(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = VocabularyPair.open(folder)
         for batch in batches:
-            for block in W.blocks(batch, "text"):
+            for block in W.blocks(batch, "text", BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays([block.column("key"), *align(block.column("text"), vocabularies, _names(vocabularies))], ["key", *fields])
 
     return run
