@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.operators import performance, records, reporting
+from tradeflow.operators import lots, performance, records, reporting
 from tradeflow.session import materialize
 from tradeflow.sources.tables import read_messages, read_securities
 
@@ -72,3 +72,8 @@ def sector_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average monthly ROI and number of traded securities per sector."""
     roi = performance.period_roi(_bars(spark, data_dir), "month")
     return performance.sector_performance(roi, read_securities(spark, data_dir))
+
+
+def match_sales_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale matched to the purchases it sells off, oldest first, with the gain and ROI realized on each."""
+    return lots.match_sales(records.clean_trades(read_messages(spark, data_dir)))
