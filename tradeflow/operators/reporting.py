@@ -7,10 +7,12 @@ rows, never a single oversized task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions import utc_date
+from tradeflow.functions import timestamp_literal, utc_date
 from tradeflow.operators.dimensions import enrich, with_region_name
 from tradeflow.schemas import DEC_SQL
 
@@ -35,6 +37,30 @@ def transaction_summary(trades: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def restated_totals(versions: DataFrame, regions: DataFrame, published_at: dt.datetime) -> DataFrame:
+    """Groups of the daily summary whose totals now differ from those known at ``published_at``.
+
+    Both states come from one aggregation over the trade versions: a version counts on the side of
+    the published totals if it was open at that time, and on that of the current ones if it still is.
+    Trades from ``published_at`` on don't count, and a side without trades has totals of 0.
+    """
+    at = timestamp_literal(published_at)
+    published = (F.col("transaction_from") <= at) & (F.col("transaction_to").isNull() | (at < F.col("transaction_to")))
+    sides = {"published": published, "current": F.col("transaction_to").isNull()}
+    counted = versions.where((F.col("transaction_date") < at) & (published | sides["current"]))
+
+    def total(col: str, side: str) -> F.Column:
+        return F.sum(F.when(sides[side], F.coalesce(F.col(col), F.lit(0))).otherwise(0).cast(SUM_SQL)).cast(DEC_SQL)
+
+    totals = {f"{side}_{name}": total(f"trade_{name}", side) for name in ("volume", "value") for side in sides}
+    return (
+        with_region_name(counted, regions)
+        .groupBy(utc_date("transaction_date").alias("transaction_date"), "security_type", "region_name")
+        .agg(*(value.alias(name) for name, value in totals.items()))
+        .where("published_volume <> current_volume OR published_value <> current_value")
+    )
+
+
 def price_bars(trades: DataFrame) -> DataFrame:
     """Daily open, high, low and close per security.
 

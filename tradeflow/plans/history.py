@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tradeflow.functions import timestamp_literal
 from tradeflow.operators import bitemporal, performance, records, reporting
 from tradeflow.operators.dimensions import normalized_amendments
+from tradeflow.operators.security_history import with_security_at_trade_time
 from tradeflow.plans.detection import anomaly_table_from_trades
 from tradeflow.session import materialize, work_dir
+from tradeflow.sinks.security_history import SecurityHistory
 from tradeflow.sinks.warehouse import Warehouse
-from tradeflow.sources.tables import read_amendments, read_messages, read_regions
+from tradeflow.sources.tables import read_amendments, read_messages, read_regions, read_security_lists
 
 # Transaction times of the two performance and anomaly builds, and the
 # delivery time that separates the first build's input from late data.
@@ -21,6 +23,9 @@ FIRST_BUILD_AT = dt.datetime(2025, 3, 1)
 SECOND_BUILD_AT = dt.datetime(2025, 4, 10)
 FIRST_BUILD_CUTOFF = dt.datetime(2025, 3, 1)
 
+# When the daily summary was published whose figures may have changed since.
+PUBLISHED_AT = dt.datetime(2025, 3, 1)
+
 PERFORMANCE_VALUES = ["security_id", "start_date", "end_date", "roi", "volatility", "sharpe_ratio", "valid_from", "valid_to"]
 ANOMALY_VALUES = ["security_id", "region_id", "date", "anomaly_type", "anomaly_score", "valid_from", "valid_to"]
 
@@ -134,3 +139,22 @@ def amended_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     the price history reflects what the books say now.
     """
     return reporting.price_bars(bitemporal.current(_versions(spark, data_dir)))
+
+
+def security_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reference list said about each security, by valid time and by when it was known."""
+    history = SecurityHistory(spark, work_dir(spark, "security-history"))
+    history.load(read_security_lists(spark, data_dir))
+    return history.read()
+
+
+def trades_with_security_at_trade_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trade with the name, type and sector that its security had when it was traded."""
+    trades = records.clean_trades(read_messages(spark, data_dir))
+    trades = trades.select("transaction_id", "transaction_date", "security_id", "trade_volume", "trade_value")
+    return with_security_at_trade_time(trades, security_dimension_history(spark, data_dir))
+
+
+def explain_restated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the daily summary published on 2025-03-01 that late trades and amendments changed since."""
+    return reporting.restated_totals(_versions(spark, data_dir), read_regions(spark, data_dir), PUBLISHED_AT)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tradeflow.session import use_utc
 
-INPUT_TABLES = ["trade_messages", "securities", "regions", "trade_amendments", "consumer_lag"]
+INPUT_TABLES = ["trade_messages", "securities", "security_lists", "regions", "trade_amendments", "consumer_lag"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,6 +66,10 @@ def read_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "securities")
 
 
+def read_security_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "security_lists")
+
+
 def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "regions")
 
