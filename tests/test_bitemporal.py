@@ -7,8 +7,9 @@ from builders import data_dir
 from pyspark.sql import functions as F
 
 from tradeflow.operators import bitemporal, records
-from tradeflow.schemas import TRADE_SCHEMA
-from tradeflow.sources.tables import read_amendments, read_messages
+from tradeflow.plans import warehouse
+from tradeflow.schemas import TRADE_SCHEMA, WAREHOUSE_TABLES
+from tradeflow.sources.tables import read_amendments, read_messages, read_regions, read_securities
 
 D = decimal.Decimal
 T = dt.datetime
@@ -177,3 +178,19 @@ def test_amended_values_are_rounded_once(spark):
     got = [r[0] for r in rows.select(bitemporal.exact_product(F.col("v"), F.col("p"))).collect()]
     with decimal.localcontext(prec=60):
         assert got == [v and (D(v) * D(p)).quantize(D("0.00001"), decimal.ROUND_HALF_UP) for v, p in cases]
+
+
+def test_every_warehouse_table_is_readable_in_its_declared_types(spark):
+    """The catalog's tables hold all rows, with measures rounded to five places."""
+    wh = warehouse._new_warehouse(spark, "declared")
+    wh.provision()
+    folder = data_dir("sf0.001")
+    warehouse.build_all(wh, read_messages(spark, folder), read_securities(spark, folder), read_regions(spark, folder))
+    for name, schema in WAREHOUSE_TABLES.items():
+        table = spark.table(f"{wh.database}.{name}").select(*schema.names)  # some have storage columns beside these
+        assert [f.dataType for f in table.schema.fields] == [f.dataType for f in schema.fields]
+        assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, wh.read(name).select(*schema.names).collect()), key=str)
+        assert table.count() > 0
+    exact = {r.performance_id: r.roi for r in wh.read_unrounded("performance_metrics").collect()}
+    for row in wh.read("performance_metrics").collect():
+        assert (row.roi is None) == (exact[row.performance_id] is None) and (row.roi is None or abs(float(row.roi) - exact[row.performance_id]) <= 5.1e-6)

@@ -61,6 +61,7 @@ CASES = [
     (history.trades_as_of, history_sql.TRADES_AS_OF_SQL),
     (history.trade_version_history, history_sql.TRADE_VERSION_HISTORY_SQL),
     (history.amended_daily_summary, history_sql.AMENDED_DAILY_SUMMARY_SQL),
+    (history.explain_restated_summary, history_sql.EXPLAIN_RESTATED_SUMMARY_SQL),
     (history.amended_price_bars, history_sql.AMENDED_PRICE_BARS_SQL),
     (history.restate_performance_metrics, history_sql.RESTATE_PERFORMANCE_METRICS_SQL),
     (history.performance_as_of, history_sql.PERFORMANCE_AS_OF_SQL),

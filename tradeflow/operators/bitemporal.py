@@ -157,13 +157,15 @@ def _same(a: Column, b: Column, is_double: bool, rel_tol: float) -> Column:
     return (a.isNull() & b.isNull()) | (a.isNotNull() & b.isNotNull() & near)
 
 
-def restate(history: DataFrame, snapshot: DataFrame, key: str, value_cols: list[str], recorded_at, rel_tol: float = 1e-9) -> DataFrame:
+def restate(history: DataFrame, snapshot: DataFrame, key: str, value_cols: list[str], recorded_at, rel_tol: float = 1e-9,
+            changed: str | None = None) -> DataFrame:
     """Merge a freshly computed snapshot into a bitemporal table.
 
     Open rows whose key is missing from the snapshot, or whose values differ,
     are closed at ``recorded_at``; snapshot rows that are new or differ are
     added from ``recorded_at`` on. Closed rows and unchanged open rows stay as
     they are, so nothing is ever deleted and versions of a key never overlap.
+    ``changed`` names a column to add that is true for closed and added rows.
     """
     cols = history.columns
     at = timestamp_literal(recorded_at)
@@ -181,6 +183,7 @@ def restate(history: DataFrame, snapshot: DataFrame, key: str, value_cols: list[
     kept_open = j.filter(F.col(f"o_{key}").isNotNull()).select(
         *[F.col(f"o_{c}").alias(c) for c in cols if c != "transaction_to"],
         F.when(unchanged, F.col("o_transaction_to")).otherwise(at).alias("transaction_to"),
+        (~F.coalesce(unchanged, F.lit(False))).alias("_changed"),
     )
     added = j.filter(F.col(f"s_{key}").isNotNull() & ~F.coalesce(unchanged, F.lit(False))).select(
         *[
@@ -188,6 +191,8 @@ def restate(history: DataFrame, snapshot: DataFrame, key: str, value_cols: list[
             if c in ("transaction_from", "transaction_to")
             else F.col(f"s_{c}").alias(c)
             for c in cols
-        ]
+        ],
+        F.lit(True).alias("_changed"),
     )
-    return closed_rows.unionByName(kept_open.select(*cols)).unionByName(added.select(*cols))
+    merged = closed_rows.withColumn("_changed", F.lit(False)).unionByName(kept_open).unionByName(added)
+    return merged.select(*cols, *([F.col("_changed").alias(changed)] if changed else []))

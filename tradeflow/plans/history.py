@@ -100,13 +100,13 @@ def _performance(trades: DataFrame, recorded_at) -> DataFrame:
 def restate_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The performance table after a build on early data and a restatement on all data."""
     wh = _two_builds(spark, data_dir, _performance, "performance_metrics", "performance_id", PERFORMANCE_VALUES)
-    return wh.read("performance_metrics")
+    return wh.read_unrounded("performance_metrics")
 
 
 def restate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies table after a build on early data and a restatement on all data."""
     wh = _two_builds(spark, data_dir, anomaly_table_from_trades, "anomalies", "anomaly_id", ANOMALY_VALUES)
-    return wh.read("anomalies")
+    return wh.read_unrounded("anomalies")
 
 
 def performance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, work_dir(spark, "performance"))
     snapshot = _performance(records.clean_trades(read_messages(spark, data_dir)), SECOND_BUILD_AT)
     wh.restate("performance_metrics", snapshot, "performance_id", PERFORMANCE_VALUES, SECOND_BUILD_AT)
-    return wh.read("performance_metrics")
+    return wh.read_unrounded("performance_metrics")
 
 
 def anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = materialize(records.clean_trades(read_messages(spark, data_dir)))
     snapshot = anomaly_table_from_trades(trades, SECOND_BUILD_AT)
     wh.restate("anomalies", snapshot, "anomaly_id", ANOMALY_VALUES, SECOND_BUILD_AT)
-    return wh.read("anomalies")
+    return wh.read_unrounded("anomalies")
 
 
 def amended_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

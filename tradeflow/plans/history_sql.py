@@ -127,3 +127,25 @@ WHERE valid_from <= TIMESTAMP '2025-02-10 12:00:00' AND (valid_to IS NULL OR TIM
   AND transaction_from <= TIMESTAMP '2025-03-15 00:00:00'
   AND (transaction_to IS NULL OR TIMESTAMP '2025-03-15 00:00:00' < transaction_to)
 """
+
+EXPLAIN_RESTATED_SUMMARY_SQL = f"""{VERSIONS_CTE},{REGION_NAMES_CTE},
+counted AS (
+  SELECT CAST(t.transaction_date AS DATE) AS d, t.security_type AS s, n.region_name AS r, t.*
+  FROM versions t LEFT JOIN region_names n ON t.region_id = n.region_id
+  WHERE t.transaction_date < TIMESTAMP '2025-03-01 00:00:00'
+),
+published AS (
+  SELECT d, s, r, coalesce(sum(trade_volume), 0) AS v, coalesce(sum(trade_value), 0) AS x FROM counted
+  WHERE transaction_from <= TIMESTAMP '2025-03-01 00:00:00' AND (transaction_to IS NULL OR transaction_to > TIMESTAMP '2025-03-01 00:00:00')
+  GROUP BY ALL
+),
+live AS (
+  SELECT d, s, r, coalesce(sum(trade_volume), 0) AS v, coalesce(sum(trade_value), 0) AS x FROM counted
+  WHERE transaction_to IS NULL GROUP BY ALL
+)
+SELECT coalesce(p.d, l.d) AS transaction_date, coalesce(p.s, l.s) AS security_type, coalesce(p.r, l.r) AS region_name,
+       CAST(coalesce(p.v, 0) AS DECIMAL(20,5)) AS published_volume, CAST(coalesce(l.v, 0) AS DECIMAL(20,5)) AS current_volume,
+       CAST(coalesce(p.x, 0) AS DECIMAL(20,5)) AS published_value, CAST(coalesce(l.x, 0) AS DECIMAL(20,5)) AS current_value
+FROM published p FULL JOIN live l ON p.d = l.d AND p.s IS NOT DISTINCT FROM l.s AND p.r IS NOT DISTINCT FROM l.r
+WHERE coalesce(p.v, 0) <> coalesce(l.v, 0) OR coalesce(p.x, 0) <> coalesce(l.x, 0)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions import utc_date
@@ -34,6 +34,10 @@ PARTITIONS: dict[str, list[str]] = {
     "regions": [],
 }
 
+# Tables with measures that are compared unrounded when they are restated. They are
+# stored once more, beside the declared table, in the types they were computed in.
+UNROUNDED = ("performance_metrics", "anomalies")
+
 DEFAULT_BATCH = -1
 STORAGE_COLUMNS = {"trade_date", "ingest_batch"}
 
@@ -53,6 +57,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def unrounded_path(self, table: str) -> str:
+        return self.path(f"{table}_unrounded")
+
     # ---- provisioning -------------------------------------------------
     def provision(self, replace: bool = False) -> None:
         """Create the database if absent and the eight tables.
@@ -86,9 +93,8 @@ class Warehouse:
 
     # ---- reads ----------------------------------------------------------
     def read(self, table: str, keep_storage: bool = False) -> DataFrame:
-        """The stored table, declared columns first; empty when nothing was written yet.
+        """The stored table, declared columns first and in their types; empty when nothing was written yet.
 
-        Values keep the types they were computed in (ratios stay double).
         Storage-only columns are dropped unless ``keep_storage`` is set.
         """
         schema = WAREHOUSE_TABLES[table]
@@ -104,8 +110,10 @@ class Warehouse:
         extra = [c for c in df.columns if c not in declared and (keep_storage or c not in STORAGE_COLUMNS)]
         return df.select(*declared, *extra)
 
-    def read_raw(self, table: str) -> DataFrame | None:
-        return read_written(self.spark, self.path(table))
+    def read_unrounded(self, table: str) -> DataFrame | None:
+        """The table with its measures as they were computed; None before its first rows."""
+        stored = read_written(self.spark, self.unrounded_path(table))
+        return None if stored is None else stored.select(*[f.name for f in WAREHOUSE_TABLES[table].fields])
 
     # ---- writes ---------------------------------------------------------
     def _with_storage_columns(self, table: str, df: DataFrame, batch: int | None) -> DataFrame:
@@ -116,26 +124,32 @@ class Warehouse:
                 df = df.withColumn("ingest_batch", F.lit(DEFAULT_BATCH if batch is None else batch).cast("bigint"))
         return df
 
-    def overwrite(self, table: str, df: DataFrame, batch: int | None = None) -> None:
-        """Replace the whole table."""
-        df = self._with_storage_columns(table, df, batch)
-        parts = PARTITIONS[table]
+    def _declared(self, table: str, df: DataFrame) -> DataFrame:
+        """Declared columns in their declared types: numbers rounded, NULL if too large. Others stay as they are."""
+        types = {f.name: f.dataType for f in WAREHOUSE_TABLES[table].fields}
+        return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types and types[c] != t.dataType else F.col(c)
+                           for c, t in ((t.name, t) for t in df.schema.fields)])
+
+    def _write(self, path: str, df: DataFrame, parts: list[str], mode: str) -> None:
         if parts:
             df = df.hint("rebalance", *parts)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(table))
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        (writer.partitionBy(*parts) if parts else writer).parquet(path)
+
+    def _store(self, table: str, df: DataFrame, batch: int | None, mode: str) -> None:
+        df = self._with_storage_columns(table, df, batch)
+        if table in UNROUNDED:
+            df = materialize(df)
+            self._write(self.unrounded_path(table), df, PARTITIONS[table], mode)
+        self._write(self.path(table), self._declared(table, df), PARTITIONS[table], mode)
+
+    def overwrite(self, table: str, df: DataFrame, batch: int | None = None) -> None:
+        """Replace the whole table."""
+        self._store(table, df, batch, "static")
 
     def overwrite_partitions(self, table: str, df: DataFrame, batch: int | None = None) -> None:
         """Replace only the partitions present in ``df``; other partitions stay."""
-        df = self._with_storage_columns(table, df, batch).hint("rebalance", *PARTITIONS[table])
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS[table])
-            .parquet(self.path(table))
-        )
+        self._store(table, df, batch, "dynamic")
 
     def replace_dates(self, table: str, fresh: DataFrame, dates: DataFrame, date_col: str) -> None:
         """Rewrite the given dates of a date-partitioned table from ``fresh``.
@@ -164,21 +178,20 @@ class Warehouse:
         columns = [f.name for f in WAREHOUSE_TABLES[table].fields]
         self.overwrite(table, materialize(keyed.select(*columns).dropDuplicates()))
 
-    def restate(self, table: str, snapshot: DataFrame, key: str, value_cols: list[str], recorded_at) -> None:
-        """Merge a recomputed snapshot into a bitemporal table, rewriting only touched partitions.
+    def restate(self, table: str, snapshot: DataFrame, key: str, value_cols: list[str], recorded_at, scope: Column | None = None) -> None:
+        """Merge a recomputed snapshot into a bitemporal table, rewriting only partitions that change.
 
-        Superseded rows are closed at ``recorded_at`` rather than overwritten.
-        The merged rows of the affected partitions are checkpointed to the
-        shared checkpoint folder before the table is rewritten, so the write
-        never reads the files it replaces.
+        Superseded rows are closed at ``recorded_at`` rather than overwritten. Unrounded values decide
+        what changed. With ``scope`` the snapshot covers only the rows it selects; others stay. The
+        merged rows are checkpointed before the write, so that it never reads the files it replaces.
         """
         part = PARTITIONS[table][0]
-        history = self.read(table).select(*snapshot.columns)
-        merged = restate(history, snapshot, key, value_cols, recorded_at)
-        changed = merged.subtract(history)
-        touched = changed.select(part).distinct()
-        rows = materialize(merged.join(touched, part, "left_semi"))
-        if history.isEmpty():
-            self.overwrite(table, rows)
-        else:
-            self.overwrite_partitions(table, rows)
+        history = self.read_unrounded(table)
+        if history is None:
+            self.overwrite(table, snapshot)
+            return
+        if scope is not None:
+            history = history.where(scope)
+        merged = materialize(restate(history.select(*snapshot.columns), snapshot, key, value_cols, recorded_at, changed="_changed"))
+        touched = merged.where("_changed").select(part).distinct()
+        self.overwrite_partitions(table, merged.drop("_changed").join(touched, part, "left_semi"))
