@@ -11,11 +11,12 @@ No document is scored by counts of its own: they are taken out of its side's mod
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm import words as W
@@ -23,6 +24,8 @@ from tradeflow.llm import words as W
 #: Cells for words and for word pairs; two tables of 8-byte counts take 10 MB.
 WORD_CELLS, PAIR_CELLS = 1 << 17, 1 << 19
 CELLS = WORD_CELLS + PAIR_CELLS
+#: Bits that tell which keys can be a target's; more targets than bits cost traffic, never results.
+KEY_BITS = 1 << 27
 #: A word's estimate from its own frequency counts as much as so many places where the word before it stood.
 PRIOR = 100
 
@@ -39,6 +42,35 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, WORD_CELLS + pair, words.first
 
 
+def _bit(key: str = "key") -> Column:
+    """A key's bit; the one of NULL is never set."""
+    return F.when(F.col(key).isNotNull(), F.xxhash64(key).bitwiseAND(F.lit(KEY_BITS - 1))).otherwise(-1)
+
+
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """The bits of all keys, 16 MB at most on their way to the driver."""
+    marked = (
+        keys.select(_bit().alias("bit"))
+        .groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
+        .toArrow()
+    )
+    out = np.zeros(KEY_BITS // 64, np.uint64)
+    out[marked.column("word").to_numpy()] = marked.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _with_bits(shared: Broadcast, set_: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the rows whose bit is set, or those whose bit isn't."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            found = (bit >= 0) & (shared.value[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+            yield batch.filter(pa.array(found == set_)).drop_columns(["bit"])
+
+    return run
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros((2, CELLS), np.int64)
     for batch in batches:
@@ -81,7 +113,12 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     chosen = target.select(F.col(key).alias("key"), F.lit(True).alias("target")).where("key is not null").distinct()
-    marked = rows.join(chosen, "key", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    # only texts that can be a target's travel to learn whether they are
+    bits = docs.sparkSession.sparkContext.broadcast(key_bitmap(chosen))
+    kind = rows.schema["key"].dataType.simpleString()
+    possible, others = (rows.select("*", _bit().alias("bit")).mapInArrow(_with_bits(bits, x), f"key {kind}, text string") for x in (True, False))
+    marked = possible.join(chosen.hint("merge"), "key", "left").unionByName(others.withColumn("target", F.lit(False)))
+    marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
     # at most CELLS rows come to the driver
     table = (
         marked.select("text", "target")
@@ -113,11 +150,10 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
                 ]
                 yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(n), *means], ["key", "n_tokens", "target_own", "target_other", "background_own", "background_other"])
 
-    kind = rows.schema["key"].dataType.simpleString()
     losses = rows.mapInArrow(score, f"key {kind}, n_tokens long, target_own double, target_other double, background_own double, background_other double")
     member = F.col("target").isNotNull()
     return (
-        losses.join(chosen, "key", "left")
+        losses.join(chosen.hint("merge"), "key", "left")
         .select(
             "key",
             "n_tokens",
