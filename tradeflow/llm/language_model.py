@@ -60,17 +60,30 @@ def key_bitmap(keys: DataFrame) -> np.ndarray:
     return out
 
 
-def _with_bits(shared: Broadcast, set_: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keep the rows whose bit is set, or those whose bit isn't."""
+def _is_marked(batch: pa.RecordBatch, bits: np.ndarray) -> np.ndarray:
+    """Which rows' keys can be a target's."""
+    bit = batch.column("bit").to_numpy()
+    return (bit >= 0) & (bits[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _possible_targets(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column("bit").to_numpy()
-            found = (bit >= 0) & (shared.value[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-            yield batch.filter(pa.array(found == set_)).drop_columns(["bit"])
+            yield batch.filter(pa.array(_is_marked(batch, shared.value))).drop_columns(["bit"])
 
     return run
 
 
+def _count_others(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the texts that no target can have."""
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column("text").filter(pa.array(~_is_marked(batch, shared.value)))
+            yield pa.RecordBatch.from_arrays([text, pa.array(np.zeros(len(text), bool))], ["text", "target"])
+
+    return lambda batches: _count(others(batches))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros((2, CELLS), np.int64)
     for batch in batches:
@@ -116,13 +129,14 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     # only texts that can be a target's travel to learn whether they are
     bits = docs.sparkSession.sparkContext.broadcast(key_bitmap(chosen))
     kind = rows.schema["key"].dataType.simpleString()
-    possible, others = (rows.select("*", _bit().alias("bit")).mapInArrow(_with_bits(bits, x), f"key {kind}, text string") for x in (True, False))
-    marked = possible.join(chosen.hint("merge"), "key", "left").unionByName(others.withColumn("target", F.lit(False)))
-    marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
+    placed = rows.withColumn("bit", _bit())
+    possible = placed.mapInArrow(_possible_targets(bits), f"key {kind}, text string")
+    possible = possible.join(chosen.hint("merge"), "key", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    cells = "cell long, target long, background long"
     # at most CELLS rows come to the driver
     table = (
-        marked.select("text", "target")
-        .mapInArrow(_count, "cell long, target long, background long")
+        placed.select("text", "bit").mapInArrow(_count_others(bits), cells)
+        .unionByName(possible.mapInArrow(_count, cells))
         .groupBy("cell")
         .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
         .toArrow()
