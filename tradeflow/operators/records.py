@@ -291,8 +291,9 @@ def deduplicate(df: DataFrame, keys: list[str], order: list[str] | None = None,
 
     In batch the row smallest by ``order`` (default: earliest delivered) is
     kept, through the partially aggregated ``earliest_per_key``. On a stream,
-    ``watermark`` names the event-time column that bounds the state: copies
-    arriving after the watermark has passed are dropped. Without it the state
+    ``watermark`` names the event-time column that bounds the state. Use a
+    delivery time: every row older than the watermark is dropped, first copies
+    too (``streaming.first_copies`` keeps them apart). Without it the state
     keeps every key ever seen.
     """
     if df.isStreaming:
