@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from builders import data_dir
 
-from tradeflow.operators import lots
+from tradeflow.operators import lots, reporting
 from tradeflow.plans import analytics, feed
 
 COLUMNS = "security_id string, transaction_id string, transaction_date timestamp, trade_type string, trade_volume decimal(20,5), price_per_unit decimal(20,5)"
@@ -34,6 +34,27 @@ def plain_match(trades):
     return sorted(out)
 
 
+def plain_holdings(trades):
+    """Rows (security, date) -> volume, cost, close, by adding up purchases and what was sold of them for each date."""
+    by_id = {t.transaction_id: t for t in trades}
+    days = sorted({t.transaction_date.date() for t in trades})
+    buys = [t for t in trades if t.security_id is not None and t.trade_type == "buy" and t.trade_volume > 0 and t.price_per_unit >= 0]
+    changes, closes = defaultdict(list), defaultdict(list)
+    for t in buys:
+        changes[t.security_id].append((t.transaction_date.date(), t.trade_volume, t.trade_volume * t.price_per_unit))
+    for security, sale, _, volume, price, _ in plain_match(trades):
+        changes[security].append((by_id[sale].transaction_date.date(), -volume, -volume * price))
+    for t in sorted(trades, key=lambda t: (t.transaction_date, t.transaction_id.encode())):
+        closes[t.security_id].append((t.transaction_date.date(), t.price_per_unit))
+    out = {}
+    for security, events in changes.items():
+        for day in days:
+            held = sum(v for d, v, _ in events if d <= day)
+            if held > 0:
+                out[security, day] = (held, float(sum(c for d, _, c in events if d <= day)), [p for d, p in closes[security] if d <= day][-1])
+    return out
+
+
 def assert_matches(result, trades):
     got = sorted(map(tuple, result.collect()))
     expected = plain_match(trades)
@@ -67,3 +88,20 @@ def test_no_trades(spark):
 def test_job(spark, scale):
     folder = data_dir(scale)
     assert_matches(analytics.match_sales_to_purchases(spark, folder), feed.clean_trades(spark, folder).collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_holdings(spark, scale):
+    folder = data_dir(scale)
+    trades = feed.clean_trades(spark, folder)
+    if scale == "odd":
+        trades = trades.where("security_id < '3' OR security_id IS NULL")  # the plain version is slow
+        result = lots.daily_holdings(trades, reporting.price_bars(trades))
+    else:
+        result = analytics.value_daily_holdings(spark, folder)
+    expected = plain_holdings(trades.collect())
+    got = {(r.security_id, r.date): r for r in result.collect()}
+    assert got.keys() == expected.keys()
+    for key, (held, cost, close) in expected.items():
+        assert (got[key].held_volume, got[key].closing_price) == (held, close)
+        assert got[key].cost == pytest.approx(cost, rel=1e-12) and got[key].market_value == pytest.approx(float(held * close), rel=1e-12)

@@ -65,7 +65,7 @@ def stretches(trades: DataFrame) -> DataFrame:
         .withColumn("end", _axis(F.when(is_buy, buy_end).otherwise(sale_end)))
         .withColumn("start", _axis(F.when(is_buy, buy_end - F.col("bought")).otherwise(F.col("s0") + F.col("sales") - F.col("sold") - unmatched("low_before"))))
         .where("start < end")
-        .select("security_id", "transaction_id", "trade_type", "price_per_unit", "start", "end")
+        .select("security_id", "transaction_id", "transaction_date", "trade_type", "price_per_unit", "start", "end")
     )
 
 
@@ -81,16 +81,15 @@ def in_parts(found: DataFrame) -> DataFrame:
     return found.join(F.broadcast(edges), "security_id", "left").withColumn("part", part).drop("edges")
 
 
-def match_sales(trades: DataFrame) -> DataFrame:
-    """Return one row for each sale and purchase with a matched volume, with the gain and ROI realized on it.
+def usable_trades(trades: DataFrame) -> DataFrame:
+    """Trades with a security, a side, a volume above 0 and a price of at least 0."""
+    return trades.where("security_id IS NOT NULL AND trade_type IS NOT NULL AND trade_volume > 0 AND price_per_unit >= 0")
 
-    Trades without a security, a side, a volume above 0 or a price of at least 0 take no part. Trades
-    of a security follow each other by time, those of one time by id. A sale takes the oldest volume
-    bought before it and not yet sold; what it doesn't find stays unmatched for good.
-    """
-    usable = trades.where("security_id IS NOT NULL AND trade_type IS NOT NULL AND trade_volume > 0 AND price_per_unit >= 0")
-    found = in_parts(materialize(stretches(usable)))
-    stretch = F.struct("start", "end", "transaction_id", F.col("price_per_unit").alias("price"))
+
+def matched_stretches(trades: DataFrame) -> DataFrame:
+    """Each overlap of a sale and a purchase: security_id, buy, sell and the matched volume."""
+    found = in_parts(materialize(stretches(usable_trades(trades))))
+    stretch = F.struct("start", "end", "transaction_id", "transaction_date", F.col("price_per_unit").alias("price"))
     is_buy = F.col("trade_type") == "buy"
     both = {"buy": F.when(is_buy, stretch), "sell": F.when(~is_buy, stretch)}
 
@@ -103,19 +102,70 @@ def match_sales(trades: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("security_id", "part").orderBy("start", "trade_type").rowsBetween(Window.unboundedPreceding, 0)
     now = {side: F.coalesce(F.last(x, ignorenulls=True).over(in_order), F.col(f"{side}_before")) for side, x in both.items()}
     matched = F.least("buy.end", "sell.end") - F.col("start")
-    difference = (F.col("sell.price") - F.col("buy.price")).cast("double")
     return (
         found.join(carried, ["security_id", "part"])
         .select("security_id", "start", *(x.alias(side) for side, x in now.items()))
         .where(F.col("buy").isNotNull() & F.col("sell").isNotNull() & (matched > 0))
-        .select(
-            "security_id",
-            F.col("sell.transaction_id").alias("sell_transaction_id"),
-            F.col("buy.transaction_id").alias("buy_transaction_id"),
-            matched.cast(DEC_SQL).alias("matched_volume"),
-            F.col("buy.price").alias("buy_price"),
-            F.col("sell.price").alias("sell_price"),
-            (matched.cast("double") * difference).alias("gain"),
-            F.when(F.col("buy.price") != 0, difference / F.col("buy.price").cast("double")).alias("roi"),
-        )
+        .select("security_id", "buy", "sell", matched.cast(DEC_SQL).alias("matched_volume"))
+    )
+
+
+def match_sales(trades: DataFrame) -> DataFrame:
+    """Return one row for each sale and purchase with a matched volume, with the gain and ROI realized on it.
+
+    Only usable trades take part. Those of a security follow each other by time, at one time by id. A
+    sale takes the oldest volume bought before it and not yet sold; what it doesn't find stays
+    unmatched for good.
+    """
+    difference = (F.col("sell.price") - F.col("buy.price")).cast("double")
+    return matched_stretches(trades).select(
+        "security_id",
+        F.col("sell.transaction_id").alias("sell_transaction_id"),
+        F.col("buy.transaction_id").alias("buy_transaction_id"),
+        "matched_volume",
+        F.col("buy.price").alias("buy_price"),
+        F.col("sell.price").alias("sell_price"),
+        (F.col("matched_volume").cast("double") * difference).alias("gain"),
+        F.when(F.col("buy.price") != 0, difference / F.col("buy.price").cast("double")).alias("roi"),
+    )
+
+
+def daily_holdings(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """What is held of each security at the end of each trading day, its cost and its worth at the latest close.
+
+    Trading days are all dates with a trade of any security. A day has a row if some of the volume
+    bought up to its end wasn't sold by then. ``bars`` are the daily price bars of the same trades.
+    """
+    bought = usable_trades(trades).where("trade_type = 'buy'").select(
+        "security_id", F.to_date("transaction_date").alias("date"), F.col("trade_volume").alias("volume"), F.col("price_per_unit").alias("price"), F.lit(1).alias("sign")
+    )
+    sold = matched_stretches(trades).select(
+        "security_id", F.to_date("sell.transaction_date").alias("date"), F.col("matched_volume").alias("volume"), F.col("buy.price").alias("price"), F.lit(-1).alias("sign")
+    )
+    # costs are added up apart for whole units and the rest, as the full product has too many digits to stay exact
+    whole = F.floor("volume").cast("decimal(15,0)")
+    rest = (F.col("volume") - whole).cast("decimal(5,5)")
+    sums = {"held": F.col("volume"), "whole": whole * F.col("price"), "rest": rest * F.col("price")}
+    changes = bought.unionByName(sold).groupBy("security_id", "date").agg(*(F.sum(F.when(F.col("sign") > 0, x).otherwise(-x)).alias(n) for n, x in sums.items()))
+
+    by_date = Window.partitionBy("security_id").orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    days = sorted(r[0] for r in trades.select(F.to_date("transaction_date")).distinct().collect())
+    until = F.col("until")
+    held = (
+        bars.select("security_id", "date", "closing_price")
+        .join(changes, ["security_id", "date"], "left")
+        .withColumns({n: F.sum(n).over(so_far) for n in sums})
+        .withColumn("until", F.lead("date").over(by_date))
+        .where("held > 0")
+    )
+    # a security without a trade on a day keeps what it had
+    on_days = F.filter(F.array(*map(F.lit, days)), lambda d: (d >= F.col("date")) & (until.isNull() | (d < until)))
+    return held.withColumn("date", F.explode(on_days)).select(
+        "security_id",
+        "date",
+        F.col("held").cast("decimal(38,5)").alias("held_volume"),
+        (F.col("whole").cast("double") + F.col("rest").cast("double")).alias("cost"),
+        "closing_price",
+        (F.col("held").cast("double") * F.col("closing_price").cast("double")).alias("market_value"),
     )

@@ -35,7 +35,7 @@ CONTROLS = {
 }
 
 
-def _months(start: dt.datetime, end: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
+def calendar_months(start: dt.datetime, end: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
     """The calendar months from one time to another, each with the beginning of the next."""
     out = []
     month = dt.datetime(start.year, start.month, 1)
@@ -172,7 +172,7 @@ def load_by_month(target: AmendedWarehouse, messages: DataFrame, amendments: Dat
     first, last = times.select(*(F.date_format(c, "yyyy-MM-dd") for c in times.columns)).first()
     if first is None:
         return
-    for batch, (start, end) in enumerate(_months(dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last))):
+    for batch, (start, end) in enumerate(calendar_months(dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last))):
         within = [(F.col(c) >= timestamp_literal(start)) & (F.col(c) < timestamp_literal(end)) for c in ("timestamp", "recorded_at")]
         target.load(messages.where(within[0]), amendments.where(within[1]), end, batch)
 

@@ -77,3 +77,9 @@ def sector_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_sales_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale matched to the purchases it sells off, oldest first, with the gain and ROI realized on each."""
     return lots.match_sales(records.clean_trades(read_messages(spark, data_dir)))
+
+
+def value_daily_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is held of each security at the end of every trading day, what it cost and what it is worth."""
+    trades = materialize(records.clean_trades(read_messages(spark, data_dir)))
+    return lots.daily_holdings(trades, reporting.price_bars(trades))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import monitoring, quality, records
 from tradeflow.operators.dimensions import normalized_amendments
+from tradeflow.operators.profiling import profile_fields
 from tradeflow.plans.feed import parse_trade_fields
 from tradeflow.session import materialize
 from tradeflow.sources.tables import (
@@ -71,3 +72,8 @@ def expect_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A critical alert per episode of lag above 1000 lasting 5 minutes."""
     return monitoring.sustained_lag_alerts(read_consumer_lag(spark, data_dir))
+
+
+def profile_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What producers really send in each field of the feed: filled, missing, invalid, different and most frequent values."""
+    return profile_fields(read_messages(spark, data_dir))
