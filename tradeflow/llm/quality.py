@@ -44,13 +44,16 @@ COMMON_WORDS = {
 
 @dataclass(frozen=True)
 class Limits:
-    """What fails a document. Distances lie between 0 and 1."""
+    """What fails a document. Distances lie between 0 and 1.
+
+    A text without any common word is 0.291 away from the nearest language, so the limit lies below that.
+    """
 
     least_words: int = 20
     repeated_percent: int = 30
     character_distance: float = 0.21
     character_least: int = 200
-    word_distance: float = 0.30
+    word_distance: float = 0.285
     word_least: int = 50
 
 
