@@ -23,43 +23,57 @@ from tradeflow.session import materialize, work_dir
 from tradeflow.sources.tables import table_path
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key of their own for each row, written once so that it never changes; keys sort by doc_id, NULL last."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    return rows.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col("_row").alias("row")))
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't use, in any case."""
+    used = {c.lower() for c in docs.columns}
+    while name in used:
+        name += "_"
+    return name
 
 
-def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own for each row, and its name; keys sort by doc_id, NULL last.
+
+    They are written once, so that the keys never change.
+    """
+    key = _free(docs, "row")
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()))
+    return rows.withColumn(key, F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(key).alias("row"))), key
+
+
+def _only(rows: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     """The rows whose keys are in `kept`, without the key."""
-    return rows.join(kept.select(F.col("_row.row").alias("_kept")), F.col("_row.row") == F.col("_kept"), "left_semi").drop("_row")
+    chosen = kept.select(F.col(f"{key}.row").alias("_chosen")).alias("chosen")
+    return rows.join(chosen, F.col(f"{key}.row") == F.col("chosen._chosen"), "left_semi").drop(key)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return judge_quality(docs).where("quality.kept").drop("quality")
+    """Drop documents that fail the quality rules, as NULL and empty texts do."""
+    own = _free(docs, "quality_")
+    return judge_quality(docs.withColumnRenamed("quality", own)).where("quality.kept").drop("quality").withColumnRenamed(own, "quality")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word runs."""
-    rows = _keyed(docs)
-    return _only(rows, group_near_duplicates(rows, key="_row").where("kept"))
+    """Keep one document of each group that shares four fifths of its five-word runs; texts without words stay."""
+    rows, key = _keyed(docs)
+    return _only(rows, group_near_duplicates(rows, key=key).where("kept"), key)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    rows = _keyed(docs)
-    found = find_benchmark_passages(rows, spark.read.parquet(table_path(data_dir, "benchmark")), key="_row")
-    return _only(rows, found.where("n_hit = 0"))
+    """Drop documents that hold a passage of the benchmark; texts without words stay."""
+    rows, key = _keyed(docs)
+    found = find_benchmark_passages(rows, spark.read.parquet(table_path(data_dir, "benchmark")), key=key)
+    return _only(rows, found.where("n_hit = 0"), key)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal data."""
+    """Mask personal data; NULL texts stay NULL."""
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into windows of 1,024 tokens."""
+    """Pack the documents into windows of 1,024 tokens; a NULL text counts as empty."""
     return pack_documents(docs, ranks_path())
 
 
