@@ -34,6 +34,7 @@ CASES = [
     (feed.ingest_reconciliation, feed_sql.INGEST_RECONCILIATION_SQL),
     (feed.feed_trade_versions, feed_sql.FEED_TRADE_VERSIONS_SQL),
     (feed.late_trade_report, feed_sql.LATE_TRADE_REPORT_SQL),
+    (streams.alert_mispriced_trades, feed_sql.ALERT_MISPRICED_TRADES_SQL),
     (feed.quarantine_daily_report, feed_sql.QUARANTINE_DAILY_REPORT_SQL),
     (reports.daily_transaction_summary, reports_sql.DAILY_TRANSACTION_SUMMARY_SQL),
     (reports.daily_price_bars, reports_sql.DAILY_PRICE_BARS_SQL),

@@ -201,3 +201,14 @@ SELECT transaction_id, CAST(NULL AS VARCHAR) AS key_text,
        {" || ',' || ".join(_quoted(_text(n)) for n in _FIELDS)} AS value_text
 FROM clean_trades
 """
+
+ALERT_MISPRICED_TRADES_SQL = f"""{CLEAN_TRADES_CTE},
+priced AS (
+  SELECT transaction_id, security_id, "timestamp" AS delivered_at, price_per_unit,
+         count(*) OVER recent AS n, sum(price_per_unit) OVER recent AS total
+  FROM ranked_messages WHERE copy_rank = 1 AND security_id IS NOT NULL
+  WINDOW recent AS (PARTITION BY security_id ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT transaction_id, security_id, delivered_at, price_per_unit, total::DOUBLE / n AS expected_price,
+       price_per_unit::DOUBLE / (total::DOUBLE / n) - 1 AS deviation
+FROM priced WHERE n >= 5 AND total > 0 AND 5 * abs(n * price_per_unit - total) > total"""
