@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tradeflow.llm import repeats
 from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
 from tradeflow.llm.language_model import score_documents
@@ -74,15 +75,22 @@ def repeated(sequences, size):
     return [covered(s, size, counts) for s in sequences]
 
 
+@pytest.fixture(params=["buckets", "crowded"])
+def crowding(request, monkeypatch):
+    """Count windows in their minimisers' buckets, or treat every repeated minimiser as a crowded one."""
+    if request.param == "crowded":
+        monkeypatch.setattr(repeats, "CROWDED", 1)
+
+
 @pytest.mark.parametrize("size", [3, 7])
-def test_repeated_passages(docs, size):
+def test_repeated_passages(docs, size, crowding):
     words = [BLANKS.findall(text or "") for _, text in ODD]
     expected = [(k, len(w), sum(hit), " ".join(x for x, h in zip(w, hit, strict=True) if not h)) for (k, _), w, hit in zip(ODD, words, repeated(words, size), strict=True)]
     assert ordered(remove_repeated_passages(docs, size).collect()) == ordered(expected)
 
 
 @pytest.mark.parametrize("size", [8, 21])
-def test_repeated_bytes(docs, size):
+def test_repeated_bytes(docs, size, crowding):
     texts = [(text or "").encode() for _, text in ODD]
     expected = []
     for (k, _), text, hit in zip(ODD, texts, repeated(texts, size), strict=True):
@@ -91,6 +99,16 @@ def test_repeated_bytes(docs, size):
     assert ordered(remove_repeated_bytes(docs, size).collect()) == ordered(expected)
 
 
+def test_common_phrase_in_many_surroundings(spark):
+    """One phrase in 20,000 different texts, two of which share a passage around it."""
+    phrase = " ".join(f"common{i}" for i in range(8))
+    around = F.concat_ws(" ", *[F.concat(F.lit(f"w{i}x"), F.col("text_of")) for i in range(27)])
+    rows = spark.range(20_000).withColumn("text_of", F.when(F.col("id") == 7, F.lit(11)).otherwise(F.col("id")))
+    docs = rows.select(F.col("id").alias("doc_id"), F.concat(around, F.lit(" " + phrase + " "), around).alias("text"))
+    removed = remove_repeated_passages(docs).where("n_removed > 0").collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept_text) for r in removed) == [(7, 62, ""), (11, 62, "")]
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, SENTENCE), (2, "Nine Ten"), (3, None), (4, ""), (None, "lines 日本語"), (5, "one three two four five six seven eight nine ten"), (1, SENTENCE)]
     found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"), size=10, slop=2)

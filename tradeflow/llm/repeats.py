@@ -11,7 +11,9 @@ minimiser's bucket, and the windows are counted there.
    bitmap costs traffic, never results.
 2. Count equal packed strings before they are shuffled, so a passage that millions of texts
    share arrives as one row with a count.
-3. In each bucket, sort the windows of the packed strings and add up their counts.
+3. In each bucket, sort the windows of the packed strings and add up their counts. A minimiser
+   that stands at very many places has no bucket: a common phrase in different surroundings
+   would fill one task. Its strings stay where they are, and their windows are counted by hash.
 4. Return the repeated stretches to the texts they came from, by the text's digest. Texts
    that are equal share one digest and hence one answer.
 """
@@ -31,6 +33,9 @@ from tradeflow.llm import words as W
 #: 16 MB: large enough for tens of millions of repeated minimisers, small enough to send to every executor.
 FILTER_BITS = 1 << 27
 
+#: Minimisers at more places than this are crowded. A string takes some 20 KB while its windows are counted.
+CROWDED = 4096
+
 _POLY = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,6 +129,11 @@ def _places(symbols: Symbols, kind: Windows) -> np.ndarray:
     return grams[sliding(chosen, span, np.maximum) == grams]
 
 
+def _marked(minimisers: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bit = minimisers & np.uint64(len(bitmap) * 64 - 1)
+    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) == 1
+
+
 def _runs(symbols: Symbols, kind: Windows, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that share a possibly repeated minimiser: it, the first symbol, the symbol after the last."""
     if len(symbols.hash) < kind.size:
@@ -133,8 +143,7 @@ def _runs(symbols: Symbols, kind: Windows, repeated: np.ndarray) -> tuple[np.nda
     change[1:-1] = (least[1:] != least[:-1]) | (valid[1:] != valid[:-1])
     cuts = np.flatnonzero(change)
     begin, stop = cuts[:-1], cuts[1:]
-    bit = least[begin] & np.uint64(len(repeated) * 64 - 1)
-    keep = valid[begin] & ((repeated[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) == 1)
+    keep = valid[begin] & _marked(least[begin], repeated)
     return least[begin[keep]], begin[keep], stop[keep] + kind.size - 1
 
 
@@ -157,16 +166,17 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _repeated_bitmap(texts: DataFrame, kind: Windows, bits: int) -> np.ndarray:
-    """Mark each minimiser that stands at two places or more in a bitmap of `bits` bits."""
+def _bitmaps(texts: DataFrame, kind: Windows, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bitmaps of `bits` bits: the minimisers that stand at two places or more, and the crowded ones."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch, "text", kind.block_bytes):
                 found, n = np.unique(_places(symbols_of(block.column("text"), kind.unit), kind), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(n, 2))], ["minimiser", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["minimiser", "n"])
 
     bit = F.col("minimiser").bitwiseAND(F.lit(bits - 1))
+    mark = F.expr("shiftleft(1L, cast(minimiser & 63 as int))")
     marked = (
         texts.select("text")
         .mapInArrow(places, "minimiser long, n long")
@@ -174,26 +184,61 @@ def _repeated_bitmap(texts: DataFrame, kind: Windows, bits: int) -> np.ndarray:
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
         .groupBy(F.shiftright(bit, 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(minimiser & 63 as int))")).alias("bits"))
+        .agg(F.bit_or(mark).alias("repeated"), F.bit_or(F.when(F.col("n") > CROWDED, mark).otherwise(F.lit(0).cast("long"))).alias("crowded"))
         .toArrow()
     )
-    out = np.zeros(bits // 64, np.uint64)
-    out[marked.column("word").to_numpy()] = marked.column("bits").to_numpy().view(np.uint64)
-    return out
+    repeated, crowded = np.zeros(bits // 64, np.uint64), np.zeros(bits // 64, np.uint64)
+    for name, bitmap in (("repeated", repeated), ("crowded", crowded)):
+        bitmap[marked.column("word").to_numpy()] = marked.column(name).to_numpy().view(np.uint64)
+    return repeated, crowded
+
+
+def _windows_of(strings: pa.Array, kind: Windows) -> tuple[Symbols, np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of packed strings, and for each window its string, its first symbol and its hash."""
+    symbols = symbols_of(strings, kind.unit)
+    windows = run_hashes(symbols.hash, kind.size)
+    length = np.diff(symbols.first) - kind.size + 1
+    of = np.repeat(np.arange(len(length)), length)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length) + symbols.first[:-1][of]
+    return symbols, of, at, windows[at]
+
+
+def _crowded_stretches(strings: DataFrame, kind: Windows) -> DataFrame:
+    """The stretches that repeated windows cover in strings of crowded minimisers, which may lie in any task."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in W.blocks(batch, "string", kind.block_bytes // 8):
+                symbols, of, at, value = _windows_of(block.column("string"), kind)
+                string = pa.array(of)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        block.column("minimiser").take(string),
+                        pa.array(value.view(np.int64)),
+                        block.column("n").take(string),
+                        block.column("string_id").take(string),
+                        pa.array(at - symbols.first[of]),
+                    ],
+                    ["minimiser", "value", "n", "string_id", "at"],
+                )
+
+    found = strings.select("minimiser", "string", "n", "string_id").mapInArrow(windows, "minimiser long, value long, n long, string_id long, at long")
+    repeated = found.groupBy("minimiser", "value").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
+    # neighbouring repeated windows of one string make one stretch
+    places = found.join(repeated, ["minimiser", "value"]).groupBy("minimiser", "string_id").agg(F.array_sort(F.collect_set("at")).alias("ats"))
+    begins = F.expr(f"filter(ats, (x, i) -> i = 0 OR x - ats[greatest(i - 1, 0)] > {kind.size})")
+    lasts = F.expr(f"filter(ats, (x, i) -> i = size(ats) - 1 OR ats[least(i + 1, size(ats) - 1)] - x > {kind.size})")
+    pairs = places.select("minimiser", "string_id", F.explode(F.arrays_zip(begins.alias("begin"), lasts.alias("last"))).alias("s"))
+    return pairs.select("minimiser", "string_id", F.col("s").getField("begin").alias("begin"), (F.col("s").getField("last") + kind.size).alias("stop"))
 
 
 def _count_windows(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For packed strings sorted by minimiser: the stretches of symbols that repeated windows cover."""
 
     def count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        strings = rows.column("string").combine_chunks()
-        symbols = symbols_of(strings, kind.unit)
-        windows = run_hashes(symbols.hash, kind.size)
-        length = np.diff(symbols.first) - kind.size + 1
-        of = np.repeat(np.arange(len(length)), length)
-        at = np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length) + symbols.first[:-1][of]
+        symbols, of, at, windows = _windows_of(rows.column("string").combine_chunks(), kind)
         minimiser = rows.column("minimiser").to_numpy().view(np.uint64)
-        value = W.mix(windows[at] ^ (minimiser[of] * _POLY))
+        value = W.mix(windows ^ (minimiser[of] * _POLY))
         order = np.argsort(value, kind="stable")
         ranked = value[order]
         head = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, np.int64)
@@ -250,13 +295,14 @@ def repeated_stretches(texts: DataFrame, kind: Windows, filter_bits: int = FILTE
     copy. Returns digest, begins and stops: arrays of symbol numbers for each text that has
     such a stretch; stretches can overlap.
     """
-    repeated = texts.sparkSession.sparkContext.broadcast(_repeated_bitmap(texts, kind, filter_bits))
+    bitmaps = texts.sparkSession.sparkContext.broadcast(_bitmaps(texts, kind, filter_bits))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, crowded = bitmaps.value
         for batch in batches:
             for block in W.blocks(batch, "text", kind.block_bytes):
                 symbols = symbols_of(block.column("text"), kind.unit)
-                minimiser, begin, stop = _runs(symbols, kind, repeated.value)
+                minimiser, begin, stop = _runs(symbols, kind, repeated)
                 text = np.searchsorted(symbols.first, begin, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -264,19 +310,21 @@ def repeated_stretches(texts: DataFrame, kind: Windows, filter_bits: int = FILTE
                         binary_array(*gather(symbols.data, *symbols.bytes_of(begin, stop))),
                         block.column("digest").take(pa.array(text)),
                         pa.array(begin - symbols.first[text]),
+                        pa.array(_marked(minimiser, crowded)),
                     ],
-                    ["minimiser", "string", "digest", "at"],
+                    ["minimiser", "string", "digest", "at", "crowded"],
                 )
 
-    packed = texts.select("digest", "text").mapInArrow(pack, "minimiser long, string binary, digest binary, at long")
+    packed = texts.select("digest", "text").mapInArrow(pack, "minimiser long, string binary, digest binary, at long, crowded boolean")
     packed = packed.withColumn("string_id", F.xxhash64("string"))
+    # the flag is aggregated, so both kinds read one shuffle
+    counted = packed.groupBy("minimiser", "string").agg(F.count("*").alias("n"), F.max("crowded").alias("crowded")).withColumn("string_id", F.xxhash64("string"))
     covered = (
-        packed.groupBy("minimiser", "string")
-        .agg(F.count("*").alias("n"))
-        .withColumn("string_id", F.xxhash64("string"))
+        counted.where("NOT crowded")
         .repartition("minimiser")
         .sortWithinPartitions("minimiser")
         .mapInArrow(_count_windows(kind), "minimiser long, string_id long, begin long, stop long")
+        .unionByName(_crowded_stretches(counted.where("crowded"), kind))
     )
     return (
         packed.select("minimiser", "string_id", "digest", "at")
