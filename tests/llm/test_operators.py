@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from builders import data_dir
 from pyspark.sql import functions as F
 
-from tradeflow.llm import repeats
+from tradeflow.llm import queries, repeats, sharding
 from tradeflow.llm.byte_repeats import remove_repeated_bytes
 from tradeflow.llm.contamination import find_benchmark_passages
 from tradeflow.llm.language_model import score_documents
@@ -196,6 +197,26 @@ def test_shards_are_gapless_and_reproducible(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_document_shards_by_plain_count(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).select("doc_id", "text").collect()
+    got = queries.document_shards(spark, data_dir("sf0.001")).collect()
+    expected = [(d.doc_id, len((d.text or "").encode()) + 16, zlib.crc32((d.text or "").encode())) for d in docs]
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in got) == sorted(expected)
+    assert sorted((r.slot, r.shard) for r in got) == [(i // 40, i % 40) for i in range(len(docs))]
+
+
+@pytest.mark.parametrize("run", [3, 10_000])
+def test_sharding_keeps_every_row_whole(spark, monkeypatch, run):
+    """Rows that differ only in where a NULL, a comma or an empty list stands, and one row many times."""
+    monkeypatch.setattr(sharding, "RUN", run)
+    odd = [("a, b", "c", []), ("a", "b, c", []), (None, "a", None), ("a", None, None), ("null", None, [None]), (None, None, [None]), (None, None, []), ("", "", [""])]
+    given = odd * 2 + [("often", "text " * 50, ["x"])] * 40
+    out = shard_rows(spark.createDataFrame(given, "a string, b string, c array<string>"), 5).collect()
+    assert sorted((str(tuple(r)[:3]) for r in out)) == sorted(map(str, given))
+    places = sorted((r.slot, r.shard) for r in out)
+    assert places == [(i // 5, i % 5) for i in range(len(given))]
+
+
 def test_quality(spark, docs):
     clean = "The history of the town is long, and that of its people is longer: in a year of rain they moved to the hills and stayed. " * 2
     judged = {r.doc_id: r.quality for r in judge_quality(docs.select("doc_id", "text", "quality")).collect()}

@@ -46,14 +46,19 @@ def permuted(number: Column, total: Column, seed: int) -> Column:
 def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (0, 1, ... in each shard) to every row.
 
-    Columns must be comparable (no maps); rows can hold NULLs and repeat. Equal rows are
+    Columns must be hashable (no maps); rows can hold NULLs and repeat. Equal rows are
     interchangeable. Columns of the input named shard or slot are replaced. An empty table
     gives an empty result.
     """
     columns = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]
-    row = F.struct(*columns).alias("row")
-    groups = rows.select(row).groupBy("row").agg(F.count("*").alias("n")).withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(BUCKETS)))
-    sizes = groups.groupBy("bucket").agg(F.sum("n").alias("size"))
+    row = F.struct(*columns)
+    # hashes skip NULLs and text forms run columns together; no two rows agree in both by their form
+    digest = F.concat(F.unhex(F.md5(row.cast("string").cast("binary"))), F.unhex(F.lpad(F.hex(F.xxhash64(row)), 16, "0")))
+    groups = rows.select(digest.alias("digest"), row.alias("row")).groupBy("digest").agg(F.count("*").alias("n"), F.first("row").alias("row"))
+
+    # rows are numbered by digest and count alone; their contents move once, to meet the numbers
+    counts = groups.select("digest", "n").withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(BUCKETS)))
+    sizes = counts.groupBy("bucket").agg(F.sum("n").alias("size"))
     everything = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # at most BUCKETS rows, so one task can add them up
     offsets = sizes.select(
@@ -61,12 +66,14 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         (F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).alias("before"),
         F.sum("size").over(everything).alias("total"),
     )
-    inside = Window.partitionBy("bucket").orderBy(F.xxhash64("row"), "row").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = groups.withColumn("first", F.sum("n").over(inside) - F.col("n")).join(offsets, "bucket")
-    runs = numbered.select(
-        "row", "total", "n", (F.col("before") + F.col("first")).alias("first"), F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {RUN}"))).alias("run")
-    ).repartition("run", "row")
+    inside = Window.partitionBy("bucket").orderBy("digest").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = counts.withColumn("first", F.sum("n").over(inside) - F.col("n")).join(offsets, "bucket")
+    numbers = numbered.select("digest", "total", (F.col("before") + F.col("first")).alias("first"))
+
+    found = groups.join(numbers, "digest").withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {RUN}"))))
+    few = found.where(F.col("n") <= RUN)
+    many = found.where(F.col("n") > RUN).repartition("run", "digest")
     last = F.least(F.col("n"), (F.col("run") + 1) * RUN) - 1
-    each = runs.select("row", "total", F.explode(F.sequence(F.col("first") + F.col("run") * RUN, F.col("first") + last)).alias("number"))
+    each = few.unionByName(many).select("row", "total", F.explode(F.sequence(F.col("first") + F.col("run") * RUN, F.col("first") + last)).alias("number"))
     placed = each.select("row", permuted(F.col("number"), F.col("total"), seed).alias("place"))
     return placed.select("row.*", (F.col("place") % shards).cast("int").alias("shard"), F.expr(f"place div {shards}").alias("slot"))
