@@ -203,33 +203,62 @@ def _windows_of(strings: pa.Array, kind: Windows) -> tuple[Symbols, np.ndarray,
     return symbols, of, at, windows[at]
 
 
+def _totals(value: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window the total count of its value, and the place of one window for each value."""
+    if not len(value):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.argsort(value, kind="stable")
+    ranked = value[order]
+    head = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    total = np.empty(len(value), np.int64)
+    total[order] = np.repeat(np.add.reduceat(n[order], head), np.diff(np.append(head, len(ranked))))
+    return total, order[head]
+
+
+def _stretches(symbols: Symbols, of: np.ndarray, at: np.ndarray, hits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows of one string make one stretch: its string, first symbol and the symbol after its last."""
+    new = np.ones(len(hits), bool)
+    new[1:] = (np.diff(at[hits]) > size) | (np.diff(of[hits]) != 0)
+    string = of[hits[new]]
+    last = np.append(np.flatnonzero(new)[1:], len(hits))[: len(string)] - 1
+    first = symbols.first[string]
+    return string, at[hits[new]] - first, at[hits[last]] - first + size
+
+
 def _crowded_stretches(strings: DataFrame, kind: Windows) -> DataFrame:
-    """The stretches that repeated windows cover in strings of crowded minimisers, which may lie in any task."""
+    """The stretches that repeated windows cover in strings of crowded minimisers, which may lie in any task.
+
+    Most repeats of a frequent window meet another one in their own block and are settled there. Only
+    windows that a block holds once are looked up among those of the other blocks.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch, "string", kind.block_bytes // 8):
                 symbols, of, at, value = _windows_of(block.column("string"), kind)
-                string = pa.array(of)
+                minimiser = block.column("minimiser").to_numpy()
+                total, one = _totals(W.mix(value ^ (minimiser.view(np.uint64)[of] * _POLY)), block.column("n").to_numpy()[of])
+                string, begin, stop = _stretches(symbols, of, at, np.flatnonzero(total > 1), kind.size)
+                string_id = block.column("string_id").to_numpy()
+                settled = np.arange(len(string) + len(one)) < len(string)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        block.column("minimiser").take(string),
-                        pa.array(value.view(np.int64)),
-                        block.column("n").take(string),
-                        block.column("string_id").take(string),
-                        pa.array(at - symbols.first[of]),
+                        pa.array(np.concatenate([minimiser[string], minimiser[of[one]]])),
+                        pa.array(np.concatenate([string_id[string], string_id[of[one]]])),
+                        pa.array(np.concatenate([begin, at[one] - symbols.first[of[one]]])),
+                        pa.array(np.concatenate([stop, at[one] - symbols.first[of[one]] + kind.size])),
+                        pa.array(np.concatenate([np.zeros(len(string), np.int64), value[one].view(np.int64)]), mask=settled),
+                        pa.array(np.concatenate([np.zeros(len(string), np.int64), total[one]])),
                     ],
-                    ["minimiser", "value", "n", "string_id", "at"],
+                    ["minimiser", "string_id", "begin", "stop", "value", "n"],
                 )
 
-    found = strings.select("minimiser", "string", "n", "string_id").mapInArrow(windows, "minimiser long, value long, n long, string_id long, at long")
-    repeated = found.groupBy("minimiser", "value").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
-    # neighbouring repeated windows of one string make one stretch
-    places = found.join(repeated, ["minimiser", "value"]).groupBy("minimiser", "string_id").agg(F.array_sort(F.collect_set("at")).alias("ats"))
-    begins = F.expr(f"filter(ats, (x, i) -> i = 0 OR x - ats[greatest(i - 1, 0)] > {kind.size})")
-    lasts = F.expr(f"filter(ats, (x, i) -> i = size(ats) - 1 OR ats[least(i + 1, size(ats) - 1)] - x > {kind.size})")
-    pairs = places.select("minimiser", "string_id", F.explode(F.arrays_zip(begins.alias("begin"), lasts.alias("last"))).alias("s"))
-    return pairs.select("minimiser", "string_id", F.col("s").getField("begin").alias("begin"), (F.col("s").getField("last") + kind.size).alias("stop"))
+    stretch = ["minimiser", "string_id", "begin", "stop"]
+    found = strings.select("minimiser", "string", "n", "string_id").mapInArrow(windows, "minimiser long, string_id long, begin long, stop long, value long, n long")
+    asked = found.where("value IS NOT NULL")
+    repeated = asked.groupBy("minimiser", "value").agg(F.sum("n").alias("total"), F.count("*").alias("blocks")).where("total > 1 AND blocks > 1")
+    elsewhere = asked.where("n = 1").join(repeated.select("minimiser", "value"), ["minimiser", "value"])
+    return found.where("value IS NULL").select(*stretch).unionByName(elsewhere.select(*stretch))
 
 
 def _count_windows(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -239,29 +268,18 @@ def _count_windows(kind: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         symbols, of, at, windows = _windows_of(rows.column("string").combine_chunks(), kind)
         minimiser = rows.column("minimiser").to_numpy().view(np.uint64)
         value = W.mix(windows ^ (minimiser[of] * _POLY))
-        order = np.argsort(value, kind="stable")
-        ranked = value[order]
-        head = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, np.int64)
-        total = np.add.reduceat(rows.column("n").to_numpy()[of][order], head) if len(head) else head
-        repeated = np.zeros(len(at), bool)
-        repeated[order] = np.repeat(total > 1, np.diff(np.append(head, len(ranked))))
-        # neighbouring repeated windows of one string make one stretch
-        hits = np.flatnonzero(repeated)
-        if not len(hits):
-            return
-        new = np.concatenate([[True], (np.diff(at[hits]) > kind.size) | (np.diff(of[hits]) != 0)])
-        last = np.append(np.flatnonzero(new)[1:], len(hits)) - 1
-        string = of[hits[new]]
-        first = symbols.first[string]
-        yield pa.RecordBatch.from_arrays(
-            [
-                rows.column("minimiser").take(pa.array(string)).combine_chunks(),
-                rows.column("string_id").take(pa.array(string)).combine_chunks(),
-                pa.array(at[hits[new]] - first),
-                pa.array(at[hits[last]] - first + kind.size),
-            ],
-            ["minimiser", "string_id", "begin", "stop"],
-        )
+        total, _ = _totals(value, rows.column("n").to_numpy()[of])
+        string, begin, stop = _stretches(symbols, of, at, np.flatnonzero(total > 1), kind.size)
+        if len(string):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("minimiser").take(pa.array(string)).combine_chunks(),
+                    rows.column("string_id").take(pa.array(string)).combine_chunks(),
+                    pa.array(begin),
+                    pa.array(stop),
+                ],
+                ["minimiser", "string_id", "begin", "stop"],
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
