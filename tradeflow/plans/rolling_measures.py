@@ -60,13 +60,15 @@ class RollingMeasures:
         fresh = records.clean_trades(messages)
         if trades is not None:
             fresh = fresh.join(trades.where(F.col("delivery") != delivery).select("transaction_id"), "transaction_id", "left_anti")
-        fresh = materialize(fresh.select(*TRADE_FIELDS).withColumn("trade_date", utc_date("transaction_date")))
-        self._write("trades", fresh, delivery, "trade_date")
+        self._write("trades", fresh.select(*TRADE_FIELDS).withColumn("trade_date", utc_date("transaction_date")), delivery, "trade_date")
+        every = self.spark.read.parquet(os.path.join(self.root, "trades"))
+        fresh = every.where(F.col("delivery") == delivery)
         touched = materialize(fresh.where("security_id IS NOT NULL").select("security_id", "trade_date").distinct())
         since = materialize(touched.groupBy("security_id").agg(F.min("trade_date").alias("since")))
 
         # closes and volumes of the dates touched, from all their trades
-        every = self.spark.read.parquet(os.path.join(self.root, "trades")).join(touched, ["security_id", "trade_date"], "left_semi").select(*TRADE_FIELDS)
+        dates = [r[0] for r in touched.select("trade_date").distinct().collect()]
+        every = every.where(F.col("trade_date").isin(dates)).join(touched, ["security_id", "trade_date"], "left_semi").select(*TRADE_FIELDS)
         closes = reporting.price_bars(every).select("security_id", "date", "closing_price", F.lit(None).cast("double").alias("daily_return"))
         volumes = materialize(reporting.volume_metrics(every).select("security_id", "region_id", "date", "average_trade_volume"))
 
