@@ -2,13 +2,14 @@
 
 import datetime as dt
 
-from builders import data_dir
+from builders import data_dir, line, messages
 from pyspark.sql import functions as F
 
 from tradeflow.functions import timestamp_literal
 from tradeflow.operators import bitemporal, records, reporting
 from tradeflow.plans import analytics, checks, reports
-from tradeflow.sources.tables import read_messages
+from tradeflow.plans.rolling_measures import RollingMeasures
+from tradeflow.sources.tables import read_amendments, read_messages
 
 
 def plan(df) -> str:
@@ -62,3 +63,22 @@ def test_reports_do_not_collect_to_one_partition(spark):
     for df in (reports.daily_price_bars(spark, folder), reports.daily_volume_metrics(spark, folder),
                reporting.late_trades(records.clean_trades(read_messages(spark, folder), with_message=True))):
         assert "SinglePartition" not in plan(df)
+
+
+def test_amendments_read_versions_once(spark, tmp_path):
+    stored = str(tmp_path / "versions")
+    bitemporal.initial_versions(records.clean_trades(read_messages(spark, data_dir("sf0.001")))).write.parquet(stored)
+    amended = bitemporal.apply_amendments(spark.read.parquet(stored), read_amendments(spark, data_dir("sf0.001")))
+    # one scan of the versions, one of the amendments
+    assert plan(amended).split("\n\n")[0].count("FileScan parquet") == 2
+
+
+def test_a_late_trade_reads_only_its_dates(spark, tmp_path, monkeypatch):
+    """Made-up trades: one of March, delivered after one of January."""
+    measures = RollingMeasures(spark, str(tmp_path))
+    measures.load(messages(spark, [line(tid="a", when="2025-01-07 10:00:00")]), 0)
+    seen = []
+    bars = reporting.price_bars
+    monkeypatch.setattr(reporting, "price_bars", lambda trades: seen.append(plan(trades)) or bars(trades))
+    measures.load(messages(spark, [line(tid="b", when="2025-03-04 10:00:00")]), 1)
+    assert "2025-03-04" in seen[0]
