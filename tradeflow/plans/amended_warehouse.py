@@ -25,6 +25,8 @@ from tradeflow.sinks.warehouse import Warehouse
 from tradeflow.sources.tables import read_amendments, read_messages, read_regions, read_written
 
 STORAGE = ["trade_date", "ingest_batch"]
+# Parts in which a day's rows are logged, so that a large day isn't left to one task.
+SHARES = 8
 VERSION = bitemporal.VERSION_COLUMNS
 # One figure of each table to reconcile it by.
 CONTROLS = {
@@ -59,8 +61,9 @@ class AmendedWarehouse:
 
     def load(self, messages: DataFrame, amendments: DataFrame, recorded_at: dt.datetime, batch: int) -> None:
         """Take in a delivery. What was delivered before changes nothing; a load that failed is repeated whole."""
-        parsed = materialize(records.parsed_messages(messages).withColumn("delivered_on", utc_date("timestamp")))
         rejected = F.col("reason").isNotNull()
+        parsed = records.parsed_messages(messages).withColumns({"delivered_on": utc_date("timestamp"), "value_text": F.when(rejected, F.col("value_text"))})
+        parsed = materialize(parsed)
         self._log(self.rejected_path, parsed.where(rejected).select(*MESSAGE_KEY, "timestamp", "value_text", "reason", "delivered_on"), MESSAGE_KEY)
         valid = parsed.where(~rejected).select(*TRADE_FIELDS, *MESSAGE_KEY, "timestamp", "delivered_on")
         self._log(self.messages_path, valid, MESSAGE_KEY)
@@ -88,18 +91,26 @@ class AmendedWarehouse:
     # ---- logs -----------------------------------------------------------
     def _log(self, path: str, rows: DataFrame, key: list[str]) -> None:
         """Append the rows whose key the log doesn't hold yet; only the days delivered are looked up."""
-        rows = rows.dropDuplicates(key)
         known = read_written(self.spark, path)
         if known is not None:
             days = [r[0] for r in rows.select("delivered_on").distinct().collect()]
-            rows = rows.join(known.where(F.col("delivered_on").isin(days)).select(*key), key, "left_anti")
-        rows.hint("rebalance", "delivered_on").write.mode("append").partitionBy("delivered_on").parquet(path)
+            known = known.where(F.col("delivered_on").isin(days)).select(*key)
+            if not known.isEmpty():
+                rows = rows.join(known, key, "left_anti")
+        # copies of a message meet in the task that writes their day, so rows move once
+        place = ["delivered_on", "_share"]
+        rows = rows.withColumn("_share", F.pmod(F.xxhash64(*key), F.lit(SHARES))).repartition(*place).dropDuplicates([*place, *key])
+        rows.drop("_share").write.mode("append").partitionBy("delivered_on").parquet(path)
 
     def _replace(self, path: str, rows: DataFrame, touched: DataFrame, parts: list[str]) -> None:
-        """Rewrite the touched partitions of a table from ``rows``; one without rows becomes empty."""
-        rows = materialize(rows.join(touched, parts, "left_semi"))
+        """Rewrite the touched partitions of a table from ``rows``; one without rows becomes empty.
+
+        ``rows`` may come from the table itself: partitions are replaced when the write commits.
+        """
+        rows = rows.join(F.broadcast(touched), parts, "left_semi")
+        without_rows = touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect()
         rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-        for emptied in touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect():
+        for emptied in without_rows:
             folder = "/".join(f"{name}={emptied[name]}" for name in parts)
             rows.drop(*parts).limit(0).write.mode("overwrite").parquet(os.path.join(path, folder))
 
@@ -122,12 +133,16 @@ class AmendedWarehouse:
         stored = stored.select(*[c if c in stored.columns else F.lit(None).cast("int").alias(c) for c in VERSION], *STORAGE)
         fresh = materialize(self._versions_of(ids))
 
+        def hashed(rows: DataFrame, *more: str) -> DataFrame:
+            return rows.select("transaction_id", *more, *(F.xxhash64(F.lit(seed), *VERSION).alias(f"_h{seed}") for seed in (1, 2)))
+
         def summary(rows: DataFrame, name: str, *more: Column) -> DataFrame:
-            content = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), *VERSION)) for seed in (1, 2)))
+            content = F.struct(F.count("*"), F.bit_xor("_h1"), F.bit_xor("_h2"))
             return rows.groupBy("transaction_id").agg(content.alias(name), *more)
 
-        before = summary(stored.join(ids, "transaction_id", "left_semi"), "old", F.min("ingest_batch").alias("old_batch"))
-        compared = before.join(summary(fresh, "new"), "transaction_id", "full")
+        # only hashes of the stored versions move
+        before = summary(hashed(stored, "ingest_batch").join(ids, "transaction_id", "left_semi"), "old", F.min("ingest_batch").alias("old_batch"))
+        compared = before.join(summary(hashed(fresh), "new"), "transaction_id", "full")
         changed = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))).select("transaction_id", "old_batch"))
         # a trade stays in the storage batch that first brought it, so that new trades only add files
         new_rows = fresh.join(changed, "transaction_id").select(
