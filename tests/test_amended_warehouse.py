@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from builders import data_dir
+from builders import data_dir, line
+from builders import messages as feed
 from pyspark.sql import functions as F
 
 from tradeflow.operators import bitemporal, performance, records, reporting
@@ -66,3 +67,31 @@ def test_deliveries_repeats_and_withdrawals(spark, tmp_path):
         assert_equal_tables(target, built_at_once(messages.where(~faulty), amendments, regions))
     target.load(messages.where(faulty), amendments.limit(0), dt.datetime(2025, 5, 3), 11)
     assert_equal_tables(target, everything)
+
+
+def test_first_load_keeps_no_copy_of_its_trades(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    messages, amendments = read_messages(spark, folder), read_amendments(spark, folder)
+    target = aw.AmendedWarehouse(spark, str(tmp_path), read_regions(spark, folder))
+    stored, materialize = [], aw.materialize
+
+    def counted(df):
+        df = materialize(df)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(aw, "materialize", counted)
+    target.load(messages, amendments, dt.datetime(2025, 4, 10), batch=0)
+    assert sum(stored) < target.warehouse.read("transactions").count() / 2
+
+
+def test_rejected_messages_are_quarantined_once(spark, tmp_path):
+    # made-up messages: one trade, one without an id and one without a price, all delivered twice
+    sent = feed(spark, [line(), line(tid=""), line(price="")])
+    regions = read_regions(spark, data_dir("sf0.001"))
+    amendments = read_amendments(spark, data_dir("sf0.001")).limit(0)
+    target = aw.AmendedWarehouse(spark, str(tmp_path), regions)
+    for batch in range(2):
+        target.load(sent.union(sent), amendments, dt.datetime(2025, 4, 10), batch)
+        assert rows(spark.read.parquet(target.quarantine_path).select("offset", "reason")) == [(1001, "blank_id"), (1002, "bad_number")]
+        assert target.warehouse.read("transactions").count() == 1

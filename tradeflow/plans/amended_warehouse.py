@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import timestamp_literal, utc_date
 from tradeflow.operators import bitemporal, performance, records, reporting
 from tradeflow.operators.dimensions import normalized_amendments
+from tradeflow.operators.joins import fits_broadcast
 from tradeflow.plans.history import PERFORMANCE_VALUES
 from tradeflow.schemas import MESSAGE_KEY, TRADE_FIELDS
 from tradeflow.session import materialize, work_dir
@@ -55,21 +56,22 @@ class AmendedWarehouse:
         self.spark = spark
         self.warehouse = Warehouse(spark, os.path.join(root, "warehouse"))
         self.regions = regions
-        self.messages_path, self.rejected_path, self.amendments_path, self.due_path = (
-            os.path.join(root, name) for name in ("trade_log", "quarantine", "amendment_log", "dates_due")
+        self.log_path, self.quarantine_path, self.amendments_path, self.due_path = (
+            os.path.join(root, name) for name in ("message_log", "quarantine", "amendment_log", "dates_due")
         )
+        self.messages_path, self.rejected_path = (os.path.join(self.log_path, f"rejected={flag}") for flag in ("false", "true"))
 
     def load(self, messages: DataFrame, amendments: DataFrame, recorded_at: dt.datetime, batch: int) -> None:
         """Take in a delivery. What was delivered before changes nothing; a load that failed is repeated whole."""
-        rejected = F.col("reason").isNotNull()
-        parsed = records.parsed_messages(messages).withColumns({"delivered_on": utc_date("timestamp"), "value_text": F.when(rejected, F.col("value_text"))})
-        parsed = materialize(parsed)
-        self._log(self.rejected_path, parsed.where(rejected).select(*MESSAGE_KEY, "timestamp", "value_text", "reason", "delivered_on"), MESSAGE_KEY)
-        valid = parsed.where(~rejected).select(*TRADE_FIELDS, *MESSAGE_KEY, "timestamp", "delivered_on")
-        self._log(self.messages_path, valid, MESSAGE_KEY)
+        self._log_messages(messages)
         changes = materialize(normalized_amendments(amendments).withColumn("delivered_on", utc_date("recorded_at")))
         self._log(self.amendments_path, changes, ["amendment_id"])
-        self._refresh(valid.select("transaction_id").union(changes.select("transaction_id")), recorded_at, batch)
+        if read_written(self.spark, self.warehouse.path("transactions")) is None:
+            self._build(recorded_at, batch)
+        else:
+            # of the messages only their ids are parsed once more
+            named = records.parsed_messages(messages).select("transaction_id").union(changes.select("transaction_id"))
+            self._refresh(named, recorded_at, batch)
 
     def withdraw(self, faulty: Column, days: Column, recorded_at: dt.datetime, batch: int) -> None:
         """Take messages back out, as if they had never arrived; their amendments stay in the log.
@@ -80,23 +82,48 @@ class AmendedWarehouse:
         log = read_written(self.spark, self.messages_path)
         if log is None:
             return
-        scope = materialize(log.where(days))
+        scope = log.where(days)
         named = materialize(scope.where(faulty).select("transaction_id", "delivered_on"))
+        ids = self._named(named)
         # noted first: once the log is rewritten nothing else tells which trades to work out again
-        self._note(self._dates_of(named.select("transaction_id")))
+        self._note(self._dates_of(ids))
         kept = scope.where(~F.coalesce(faulty, F.lit(False)))
         self._replace(self.messages_path, kept, named.select("delivered_on").distinct(), ["delivered_on"])
-        self._refresh(named.select("transaction_id"), recorded_at, batch)
+        self._refresh(ids, recorded_at, batch)
 
     # ---- logs -----------------------------------------------------------
-    def _log(self, path: str, rows: DataFrame, key: list[str]) -> None:
-        """Append the rows whose key the log doesn't hold yet; only the days delivered are looked up."""
+    def _unknown(self, path: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The rows whose key the log doesn't hold yet; only the days delivered are looked up."""
         known = read_written(self.spark, path)
-        if known is not None:
-            days = [r[0] for r in rows.select("delivered_on").distinct().collect()]
-            known = known.where(F.col("delivered_on").isin(days)).select(*key)
-            if not known.isEmpty():
-                rows = rows.join(known, key, "left_anti")
+        if known is None:
+            return rows
+        days = [r[0] for r in rows.select("delivered_on").distinct().collect()]
+        known = known.where(F.col("delivered_on").isin(days)).select(*key)
+        return rows if known.isEmpty() else rows.join(known, key, "left_anti")
+
+    def _log_messages(self, messages: DataFrame) -> None:
+        """Append new messages, parsed, and quarantine those that can't become trades.
+
+        Each task writes what it parsed, so no message moves. Copies of a message may stand in the log
+        together: a trade takes its first one, and a withdrawal takes them all.
+        """
+        messages = messages.withColumn("delivered_on", utc_date("timestamp"))
+        days = messages.select("delivered_on").distinct()
+        new = self._unknown(self.log_path, messages, MESSAGE_KEY)
+        rejected = F.col("reason").isNotNull()
+        parsed = records.parsed_messages(new).select(
+            *TRADE_FIELDS, *MESSAGE_KEY, "timestamp", "reason", F.when(rejected, F.col("value_text")).alias("value_text"),
+            rejected.alias("rejected"), utc_date("timestamp").alias("delivered_on"),
+        )
+        parsed.write.mode("append").option("compression", "zstd").partitionBy("rejected", "delivered_on").parquet(self.log_path)
+        failed = read_written(self.spark, self.rejected_path)
+        if failed is not None:
+            failed = failed.join(F.broadcast(days), "delivered_on", "left_semi")
+            self._log(self.quarantine_path, failed.select(*MESSAGE_KEY, "timestamp", "value_text", "reason", "delivered_on"), MESSAGE_KEY)
+
+    def _log(self, path: str, rows: DataFrame, key: list[str]) -> None:
+        """Append the rows whose key the log doesn't hold yet."""
+        rows = self._unknown(path, rows, key)
         # copies of a message meet in the task that writes their day, so rows move once
         place = ["delivered_on", "_share"]
         rows = rows.withColumn("_share", F.pmod(F.xxhash64(*key), F.lit(SHARES))).repartition(*place).dropDuplicates([*place, *key])
@@ -109,26 +136,48 @@ class AmendedWarehouse:
         """
         rows = rows.join(F.broadcast(touched), parts, "left_semi")
         without_rows = touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect()
-        rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+        self._write(path, rows, parts)
         for emptied in without_rows:
             folder = "/".join(f"{name}={emptied[name]}" for name in parts)
             rows.drop(*parts).limit(0).write.mode("overwrite").parquet(os.path.join(path, folder))
 
+    def _write(self, path: str, rows: DataFrame, parts: list[str]) -> None:
+        """Replace the partitions that ``rows`` belong to."""
+        writer = rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("compression", "zstd").partitionBy(*parts).parquet(path)
+
     # ---- trades ---------------------------------------------------------
+    def _named(self, ids: DataFrame) -> DataFrame:
+        """Some trade ids, each once. A few are sent to all tasks, so that the tables they select from needn't move."""
+        ids = materialize(ids.select("transaction_id").where("transaction_id IS NOT NULL").distinct())
+        return F.broadcast(ids) if fits_broadcast(ids) else ids
+
     def _dates_of(self, ids: DataFrame) -> DataFrame:
         stored = self.warehouse.read("transactions", keep_storage=True)
-        return stored.join(ids.distinct(), "transaction_id", "left_semi").select("trade_date").distinct()
+        return stored.join(ids, "transaction_id", "left_semi").select("trade_date").distinct()
 
-    def _versions_of(self, ids: DataFrame) -> DataFrame:
-        """All versions of some trades, from everything logged on them."""
+    def _versions_of(self, ids: DataFrame | None = None) -> DataFrame:
+        """All versions of some trades, or of every trade, from everything logged on them."""
         log, changes = read_written(self.spark, self.messages_path), read_written(self.spark, self.amendments_path)
-        first = records.earliest_per_key(log.join(ids, "transaction_id", "left_semi"), ["transaction_id"], records.DELIVERY_ORDER, TRADE_FIELDS)
+        if ids is not None:
+            log, changes = (table if table is None else table.join(ids, "transaction_id", "left_semi") for table in (log, changes))
+        first = records.earliest_per_key(log, ["transaction_id"], records.DELIVERY_ORDER, TRADE_FIELDS)
         versions = bitemporal.initial_versions(first.select(*TRADE_FIELDS))
-        return versions if changes is None else bitemporal.apply_amendments(versions, changes.drop("delivered_on").join(ids, "transaction_id", "left_semi"))
+        return versions if changes is None else bitemporal.apply_amendments(versions, changes.drop("delivered_on"))
+
+    def _build(self, recorded_at: dt.datetime, batch: int) -> None:
+        """Store every trade logged, while none is stored: there is nothing to compare them with."""
+        log = read_written(self.spark, self.messages_path)
+        if log is None:
+            return
+        self._note(log.select(utc_date("transaction_date").alias("trade_date")).distinct())
+        places = {"trade_date": utc_date("transaction_date"), "ingest_batch": F.lit(batch).cast("bigint")}
+        self._write(self.warehouse.path("transactions"), self._versions_of().withColumns(places), STORAGE)
+        self._refresh_reports(recorded_at)
 
     def _refresh(self, ids: DataFrame, recorded_at: dt.datetime, batch: int) -> None:
         """Work out the named trades again, replace those that changed and refresh the dates they touch."""
-        ids = materialize(ids.where("transaction_id IS NOT NULL").distinct())
+        ids = self._named(ids)
         stored = self.warehouse.read("transactions", keep_storage=True)
         stored = stored.select(*[c if c in stored.columns else F.lit(None).cast("int").alias(c) for c in VERSION], *STORAGE)
         fresh = materialize(self._versions_of(ids))
@@ -144,6 +193,7 @@ class AmendedWarehouse:
         before = summary(hashed(stored, "ingest_batch").join(ids, "transaction_id", "left_semi"), "old", F.min("ingest_batch").alias("old_batch"))
         compared = before.join(summary(hashed(fresh), "new"), "transaction_id", "full")
         changed = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))).select("transaction_id", "old_batch"))
+        changed = F.broadcast(changed) if fits_broadcast(changed) else changed
         # a trade stays in the storage batch that first brought it, so that new trades only add files
         new_rows = fresh.join(changed, "transaction_id").select(
             *VERSION, utc_date("transaction_date").alias("trade_date"), F.coalesce("old_batch", F.lit(batch).cast("bigint")).alias("ingest_batch")
@@ -169,14 +219,14 @@ class AmendedWarehouse:
             return
         wh = self.warehouse
         stored = wh.read("transactions", keep_storage=True)
-        trades = materialize(bitemporal.current(stored.join(F.broadcast(due), "trade_date", "left_semi")).select(*TRADE_FIELDS))
+        trades = bitemporal.current(stored.join(F.broadcast(due), "trade_date", "left_semi")).select(*TRADE_FIELDS)
         wh.replace_dates("transaction_summary", reporting.transaction_summary(trades, self.regions), due.toDF("transaction_date"), "transaction_date")
         dates = due.toDF("date")
         wh.replace_dates("historical_prices", reporting.price_bars(trades.where("price_per_unit IS NOT NULL")), dates, "date")
         wh.replace_dates("transaction_metrics", reporting.volume_metrics(trades.where("trade_volume IS NOT NULL")), dates, "date")
         months = [r[0] for r in due.select(F.trunc("trade_date", "month")).distinct().collect()]
         bars = wh.read("historical_prices").where(F.trunc("date", "month").isin(months))
-        snapshot = performance.performance_table(materialize(bars), recorded_at, "month")
+        snapshot = performance.performance_table(bars, recorded_at, "month")
         wh.restate("performance_metrics", snapshot, "performance_id", PERFORMANCE_VALUES, recorded_at, scope=F.trunc("start_date", "month").isin(months))
         due.limit(0).write.mode("overwrite").parquet(self.due_path)
 
